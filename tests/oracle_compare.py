@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import math
 import os
+import re
 from collections import Counter
 
 import duckdb
@@ -37,20 +38,36 @@ def _norm(v):
     return v
 
 
-def normalized(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+_NUMBER_TEXT = re.compile(r"-?[0-9]+(\.[0-9]*)?([eE][-+]?[0-9]+)?")
 
 
-def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, columns_only: bool = False) -> list[str]:
-    """Differences between the Spark result and the SQL result (empty when equal as multisets)."""
+def _norm_text_number(v):
+    if isinstance(v, str) and _NUMBER_TEXT.fullmatch(v):
+        return _norm(float(v))
+    return _norm(v)
+
+
+def normalized(rows, numeric_text: bool = False) -> Counter:
+    norm = _norm_text_number if numeric_text else _norm
+    return Counter(tuple(norm(v) for v in r) for r in rows)
+
+
+def compare(
+    spark_df, con: duckdb.DuckDBPyConnection, sql: str, columns_only: bool = False, numeric_text: bool = False
+) -> list[str]:
+    """Differences between the Spark result and the SQL result (empty when equal as multisets).
+
+    With ``numeric_text`` a string holding a number is compared as that number
+    (summaries that carry statistics as text print them in different forms).
+    """
     rel = con.sql(sql)
     problems = []
     if list(spark_df.columns) != list(rel.columns):
         problems.append(f"columns {spark_df.columns} != {rel.columns}")
     if columns_only:
         return problems
-    got = normalized(spark_df.collect())
-    want = normalized(rel.fetchall())
+    got = normalized(spark_df.collect(), numeric_text)
+    want = normalized(rel.fetchall(), numeric_text)
     if got != want:
         extra = list((got - want).elements())[:3]
         missing = list((want - got).elements())[:3]
