@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglex.sources.files import spread_thin_input
+
 
 def table_path(tables: str, name: str) -> str:
     """Path of table ``name`` inside the folder ``tables``."""
@@ -15,6 +17,11 @@ def load(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
 
+def load_for_parsing(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Read table ``name`` for CPU-heavy per-row work, spread over the cluster if thinly split."""
+    return spread_thin_input(load(spark, tables, name))
+
+
 def table_glob(tables: str, name: str) -> str:
     """A glob that matches exactly table ``name``, file or folder.
 

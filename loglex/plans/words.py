@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loglex.functions.text import split_tokens, strip_punctuation as strip_punct
 from loglex.operators import words
-from loglex.plans.tables import load
+from loglex.plans.tables import load, load_for_parsing
 from loglex.sources.files import parse_word_counts, read_word_counts, stop_word_table, write_word_counts
 from loglex.workspace import fresh_path
 
@@ -20,7 +20,7 @@ MIN_LENGTH = 7
 
 
 def corpus(spark: SparkSession, tables: str) -> DataFrame:
-    return load(spark, tables, "corpus_lines")
+    return load_for_parsing(spark, tables, "corpus_lines")
 
 
 def stop_list(spark: SparkSession, tables: str, profile: str) -> DataFrame:

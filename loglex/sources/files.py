@@ -20,17 +20,36 @@ def read_text(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     return spark.read.text(_paths(paths))
 
 
+def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a thinly split input over the cluster before CPU-heavy work.
+
+    A gzip file, or a Parquet file written as one row group, is read by a
+    single task, so a regex parse or tokenizer after it would run on one core
+    however large the cluster. When the scan yields fewer partitions than
+    ``min_partitions`` (default: the cluster's default parallelism), the rows
+    are redistributed round-robin, one shuffle of the raw rows. A well-split
+    input is returned unchanged and is never shuffled. Filters and column
+    pruning still reach the scan through the repartition.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def read_gzip_logs(spark: SparkSession, folder: str, glob: str = "*.gz") -> DataFrame:
     """All matching (gzip) log files of a folder as one ``value string`` table.
 
     ``log_file`` holds the file name of each line. A gzip file cannot be
-    split, so each file is one task; many files give parallelism.
+    split, so each file is one task; with fewer files than cores the lines
+    are spread over the cluster before parsing.
     """
-    return (
+    lines = (
         spark.read.option("pathGlobFilter", glob)
         .text(folder)
         .withColumn("log_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
     )
+    return spread_thin_input(lines)
 
 
 def read_log_csv(spark: SparkSession, path: str | Iterable[str]) -> DataFrame:
