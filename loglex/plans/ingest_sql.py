@@ -43,11 +43,3 @@ SELECT * FROM (SELECT 'top_hosts' AS report, host AS key, count(*) AS count FROM
                ORDER BY count DESC, host LIMIT 10)
 UNION ALL SELECT 'response_codes', response_code, count(*) FROM s GROUP BY response_code
 UNION ALL SELECT 'methods', method, count(*) FROM s GROUP BY method"""
-BATCH_INGEST_ACCESS_LINES = f"""
-SELECT host, date_time, method, endpoint, protocol, response_code FROM ingested_log
-UNION ALL
-SELECT
-  regexp_extract(value, '{STRICT_RE}', 1), regexp_extract(value, '{STRICT_RE}', 4),
-  regexp_extract(value, '{STRICT_RE}', 5), regexp_extract(value, '{STRICT_RE}', 6),
-  regexp_extract(value, '{STRICT_RE}', 7), regexp_extract(value, '{STRICT_RE}', 8)
-FROM access_lines WHERE value IS NOT NULL"""

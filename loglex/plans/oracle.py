@@ -32,7 +32,7 @@ ORACLE_JOBS = {
     ),
     ingest_sql: (
         "response_code_distribution method_distribution top_ingested_hosts decode_messages partition_completion "
-        "ingest_log_stream ingest_log_stream_narrow streaming_response_codes ingest_report batch_ingest_access_lines"
+        "ingest_log_stream ingest_log_stream_narrow streaming_response_codes ingest_report"
     ),
     clustering_sql: "request_features ip_feature assembled_features scaled_features",
 }

@@ -12,8 +12,6 @@ JOB_FUNCTIONS = {
     "method_distribution": ingest.method_distribution_job,
     "ingest_report": ingest.ingest_report_job,
 }
-# Needs an existing ingested table copied aside first; tested with its staging elsewhere.
-NOT_A_TABLE_JOB = {"batch_ingest_access_lines"}
 NUMERIC_TEXT = {"describe_content_size"}
 
 
@@ -32,7 +30,7 @@ def duck(sf001):
     return duck_connection(sf001)
 
 
-@pytest.mark.parametrize("name", sorted(set(oracle_queries()) - NOT_A_TABLE_JOB))
+@pytest.mark.parametrize("name", sorted(oracle_queries()))
 def test_job_matches_sql(spark, sf001, duck, name):
     problems = compare(job(name)(spark, sf001), duck, oracle_queries()[name], numeric_text=name in NUMERIC_TEXT)
     assert not problems, problems
