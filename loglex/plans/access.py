@@ -110,15 +110,15 @@ def prepare_clean_log(lines: DataFrame, output: str, quarantine: str) -> CleanRu
     Null counts of the three stages (parsed, status dropped, size filled)
     are collected with ``observe`` while the clean table is written, so the
     audit costs no extra pass over the input. ``output`` and ``quarantine``
-    are replaced; nothing else is touched.
+    must be new paths: the write fails rather than delete an existing table.
     """
     spark = lines.sparkSession
     stages = [Observation(f"nulls_{s}") for s in quality.CLEANING_STAGES]
     parsed = parse.parse_lenient(lines).observe(stages[0], *_null_metrics(""))
     dropped = parse.drop_missing_status(parsed).observe(stages[1], *_null_metrics(""))
     filled = parse.fill_missing_size(dropped).observe(stages[2], *_null_metrics(""))
-    parse.with_request_time(filled).write.mode("overwrite").parquet(output)
-    quality.rejected_lines(lines).write.mode("overwrite").parquet(quarantine)
+    parse.with_request_time(filled).write.mode("errorifexists").parquet(output)
+    quality.rejected_lines(lines).write.mode("errorifexists").parquet(quarantine)
     rows = [
         (stage, c, int(obs.get[c]))
         for stage, obs in zip(quality.CLEANING_STAGES, stages)

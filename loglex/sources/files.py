@@ -116,8 +116,13 @@ def format_word_counts(counts: DataFrame) -> DataFrame:
 
 
 def write_word_counts(counts: DataFrame, path: str) -> None:
-    """Write ``word<TAB>count`` lines to ``path``, replacing earlier output there only."""
-    format_word_counts(counts).write.mode("overwrite").text(path)
+    """Write ``word<TAB>count`` lines to a new folder ``path``.
+
+    The write fails if ``path`` already exists: output of an earlier run is
+    never deleted. Give each run its own path (for example
+    :func:`loglex.workspace.fresh_path`) and read the newest one.
+    """
+    format_word_counts(counts).write.mode("errorifexists").text(path)
 
 
 def append_parquet(df: DataFrame, path: str) -> None:

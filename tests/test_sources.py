@@ -2,7 +2,17 @@
 
 from collections import Counter
 
-from loglex.sources.files import format_word_counts, parse_word_counts, spread_thin_input, stop_word_table
+import pytest
+from pyspark.errors import AnalysisException
+
+from loglex.sources.files import (
+    format_word_counts,
+    parse_word_counts,
+    read_word_counts,
+    spread_thin_input,
+    stop_word_table,
+    write_word_counts,
+)
 
 
 def test_thin_input_is_spread_and_rows_are_kept(spark):
@@ -41,3 +51,12 @@ def test_damaged_count_lines(spark):
     )
     got = {r.word: r["count"] for r in parse_word_counts(lines).collect()}
     assert got == {"a": 1, "b": None, "c": None, "d": None, "e": -2, "f": 1, "g": 99999999999}
+
+
+def test_stored_counts_never_replace_existing_output(spark, scratch):
+    counts = spark.createDataFrame([("alpha", 3)], "word string, count bigint")
+    path = f"{scratch}/counts"
+    write_word_counts(counts, path)
+    with pytest.raises(AnalysisException):
+        write_word_counts(counts, path)
+    assert [tuple(r) for r in read_word_counts(spark, path).collect()] == [("alpha", 3)]
