@@ -41,15 +41,16 @@ def read_gzip_logs(spark: SparkSession, folder: str, glob: str = "*.gz") -> Data
     """All matching (gzip) log files of a folder as one ``value string`` table.
 
     ``log_file`` holds the file name of each line. A gzip file cannot be
-    split, so each file is one task; with fewer files than cores the lines
-    are spread over the cluster before parsing.
+    split, so each file is one task; pass the result to
+    :func:`spread_thin_input` before tokenizing when there are few files.
+    Log parsing gains little from spreading, because its filters are pushed
+    back into the reading task.
     """
-    lines = (
+    return (
         spark.read.option("pathGlobFilter", glob)
         .text(folder)
         .withColumn("log_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
     )
-    return spread_thin_input(lines)
 
 
 def read_log_csv(spark: SparkSession, path: str | Iterable[str]) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Every deterministic job against the DuckDB SQL that states its result, on the sf0.01 tables."""
+"""Every deterministic job against the DuckDB SQL that states its result, on the sf0.01 tables and on a small copy with nulls, repeated rows and repeated keys."""
+
+import os
 
 import pytest
 
@@ -34,3 +36,22 @@ def duck(sf001):
 def test_job_matches_sql(spark, sf001, duck, name):
     problems = compare(job(name)(spark, sf001), duck, oracle_queries()[name], numeric_text=name in NUMERIC_TEXT)
     assert not problems, problems
+
+
+@pytest.fixture(scope="module")
+def odd_tables(data_root):
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no table copy with nulls and repeated keys")
+    return path
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_tables):
+    return duck_connection(odd_tables)
+
+
+@pytest.mark.parametrize("name", sorted(oracle_queries()))
+def test_job_matches_sql_on_odd_rows(spark, odd_tables, odd_duck, name):
+    problems = compare(job(name)(spark, odd_tables), odd_duck, oracle_queries()[name], numeric_text=name in NUMERIC_TEXT)
+    assert not problems, problems
