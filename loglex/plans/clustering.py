@@ -44,7 +44,8 @@ def bernoulli_request_sample(spark, tables):
     return sample_rows(requests(spark, tables), 0.01, 123)
 
 
-def _fit_input(spark, tables, sample: bool = False) -> DataFrame:
+def fit_input(spark, tables, sample: bool = False) -> DataFrame:
+    """Scaled feature vectors of the request export (optionally a 1% seeded sample), persisted for fitting."""
     rows = requests(spark, tables)
     if sample:
         rows = sample_rows(rows, 0.01, 123)
@@ -53,19 +54,19 @@ def _fit_input(spark, tables, sample: bool = False) -> DataFrame:
 
 
 def kmeans_request_clusters(spark, tables):
-    data = _fit_input(spark, tables)
+    data = fit_input(spark, tables)
     return cl.cluster_summary(cl.assign_clusters(cl.fit_kmeans(data, 3, 123), data))
 
 
 def kmeans_assignments(spark, tables):
-    data = _fit_input(spark, tables)
+    data = fit_input(spark, tables)
     model = cl.fit_kmeans(data, 3, 123)
     assigned = cl.assign_clusters(model, data)
     return cl.flatten_vector(assigned, "features", SCALED).withColumn("cluster", F.col("prediction").cast("int")).drop("prediction")
 
 
 def bisecting_request_clusters(spark, tables):
-    data = _fit_input(spark, tables)
+    data = fit_input(spark, tables)
     model = cl.fit_bisecting_kmeans(data, 3, 1)
     return cl.cluster_summary(cl.assign_clusters(model, data))
 
@@ -80,7 +81,7 @@ def _quality_row(spark, name: str, model, data: DataFrame) -> DataFrame:
 
 def cluster_quality(spark, tables):
     """Silhouette and within-cluster sum of squares of both fitted clusterings."""
-    data = _fit_input(spark, tables)
+    data = fit_input(spark, tables)
     return _quality_row(spark, "kmeans", cl.fit_kmeans(data, 3, 123), data).unionByName(
         _quality_row(spark, "bisecting_kmeans", cl.fit_bisecting_kmeans(data, 3, 1), data)
     )
@@ -92,7 +93,7 @@ def request_clustering_run(spark, tables):
     Spark's estimators need at least two distinct points; a sample with
     fewer forms a single cluster (its mean), with no silhouette.
     """
-    data = _fit_input(spark, tables, sample=True)
+    data = fit_input(spark, tables, sample=True)
     distinct_points = data.select(*cl.FEATURES).distinct().count()
     fits = (("kmeans", lambda k: cl.fit_kmeans(data, k, 123)), ("bisecting_kmeans", lambda k: cl.fit_bisecting_kmeans(data, k, 1)))
     out = None
