@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loglex.functions.logfields import LENIENT_FIELDS
+from loglex.functions.numeric import ratio
 from loglex.operators import parse, quality, reports
+from loglex.operators.ranking import count_by, rank_counts
 from loglex.operators.sampling import keyed_sample
 from loglex.plans.tables import load
 from loglex.workspace import fresh_path
@@ -281,35 +283,97 @@ def _long(df: DataFrame, report: str, key_cols: list[str], value_col: str) -> Da
     return df.select(F.lit(report).alias("report"), key.alias("key"), F.col(value_col).cast("double").alias("value"))
 
 
-def analysis_reports(logs: DataFrame) -> DataFrame:
+def _ranked(counts: DataFrame, key: str, count_col: str, n: int) -> DataFrame:
+    """Top ``n`` keys by one count column of a shared aggregate, among keys where it is positive."""
+    c = counts.where(F.col(count_col) > 0).select(key, F.col(count_col).alias("count"))
+    return rank_counts(c, key, n)
+
+
+def analysis_rollups(logs: DataFrame) -> dict[str, DataFrame]:
+    """The shared aggregates that the analysis reports are read off.
+
+    Per endpoint (requests, non-200, 404), per host (requests, 404), per day
+    of month (requests, distinct hosts, 404), 404s per hour and year, and
+    per status. Each is partial before its shuffle, so a host or endpoint
+    with a third of all rows is combined inside each task first.
+    """
+    status = F.col("status")
+    timed = logs.where(F.col("time").isNotNull())
+    return {
+        "by_endpoint": logs.groupBy("endpoint").agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(status != 200).alias("non_ok"),
+            F.count_if(status == 404).alias("not_found"),
+        ),
+        "by_host": logs.groupBy("host").agg(
+            F.count(F.lit(1)).alias("requests"), F.count_if(status == 404).alias("not_found")
+        ),
+        "by_day": timed.groupBy(F.dayofmonth("time").alias("day")).agg(
+            F.count(F.lit(1)).alias("total_reqs"),
+            F.count_distinct("host").alias("total_hosts"),
+            F.count_if(status == 404).alias("not_found"),
+        ),
+        "not_found_hour_year": timed.where(status == 404)
+        .groupBy(F.hour("time").alias("hour"), F.year("time").alias("year"))
+        .agg(F.count(F.lit(1)).alias("count")),
+        "by_status": count_by(logs, "status"),
+    }
+
+
+def analysis_reports(logs: DataFrame, store=None) -> DataFrame:
     """Every report of the batch analysis in one long table ``report, key, value``.
 
-    ``logs`` should be a stored (or persisted) clean log: each report is a
-    separate aggregation over it.
+    Reports that share a grouping key are read off one aggregate of
+    :func:`analysis_rollups`. ``store(name, df) -> DataFrame`` may write each
+    aggregate and return the stored copy; then the clean log is scanned
+    seven times in all (five aggregates, the size statistics and the
+    weekday counts) instead of once per report. Without ``store`` the plan
+    stays lazy. Either way the rows equal those of the separate report
+    functions in :mod:`loglex.operators.reports`.
     """
-    r = reports
+    rollups = analysis_rollups(logs)
+    if store is not None:
+        rollups = {name: store(name, df) for name, df in rollups.items()}
+    by_endpoint, by_host, by_day = rollups["by_endpoint"], rollups["by_host"], rollups["by_day"]
+    nf_hour_year, by_status = rollups["not_found_hour_year"], rollups["by_status"]
+    nf_year = nf_hour_year.groupBy("year").agg(F.sum("count").alias("count"))
+
     parts = [
-        _long(r.content_size_stats(logs).select(F.inline(F.array(*[
+        _long(reports.content_size_stats(logs).select(F.inline(F.array(*[
             F.struct(F.lit(c).alias("stat"), F.col(c).cast("double").alias("v"))
             for c in ("min_", "max_", "mean_", "std_", "count_content_size")
         ]))), "content_size_stats", ["stat"], "v"),
-        _long(r.status_counts(logs), "status_counts", ["status"], "count"),
-        _long(r.distinct_status_count(logs), "distinct_status_count", [], "count"),
-        _long(r.top_hosts(logs), "top_hosts", ["host"], "count"),
-        _long(r.top_endpoints(logs), "top_endpoints", ["endpoint"], "count"),
-        _long(r.top_non_ok_endpoints(logs), "top_non_ok_endpoints", ["endpoint"], "count"),
-        _long(r.unique_host_count(logs), "unique_host_count", [], "count"),
-        _long(r.daily_unique_hosts(logs), "daily_unique_hosts", ["day"], "count"),
-        _long(r.daily_requests_per_host(logs), "daily_avg_reqs_per_host", ["day"], "avg_reqs"),
-        _long(r.not_found_total(logs), "not_found_total", [], "count"),
-        _long(r.top_not_found_endpoints(logs), "top_not_found_endpoints", ["endpoint"], "count"),
-        _long(r.top_not_found_hosts(logs), "top_not_found_hosts", ["host"], "count"),
-        _long(r.not_found_by_day(logs), "not_found_by_day", ["day"], "count"),
-        _long(r.top_not_found_days(logs), "top_not_found_days", ["day"], "count"),
-        _long(r.not_found_by_hour(logs), "not_found_by_hour", ["hour"], "count"),
-        _long(r.not_found_by_year(logs), "not_found_by_year", ["year"], "count"),
-        _long(r.fewest_not_found_years(logs), "fewest_not_found_years", ["year"], "count"),
-        _long(r.busiest_endpoint_by_weekday(logs), "busiest_endpoint_by_weekday", ["day_of_week", "endpoint"], "count"),
+        _long(by_status.orderBy("status"), "status_counts", ["status"], "count"),
+        _long(by_status.agg(F.count(F.lit(1)).alias("count")), "distinct_status_count", [], "count"),
+        _long(_ranked(by_host, "host", "requests", 10), "top_hosts", ["host"], "count"),
+        _long(_ranked(by_endpoint, "endpoint", "requests", 20), "top_endpoints", ["endpoint"], "count"),
+        _long(_ranked(by_endpoint, "endpoint", "non_ok", 10), "top_non_ok_endpoints", ["endpoint"], "count"),
+        _long(by_host.agg(F.count("host").alias("count")), "unique_host_count", [], "count"),
+        _long(by_day.select("day", F.col("total_hosts").alias("count")), "daily_unique_hosts", ["day"], "count"),
+        _long(
+            by_day.select("day", ratio("total_reqs", "total_hosts").alias("avg_reqs")),
+            "daily_avg_reqs_per_host", ["day"], "avg_reqs",
+        ),
+        _long(
+            by_status.agg(F.coalesce(F.sum(F.when(F.col("status") == 404, F.col("count"))), F.lit(0)).alias("count")),
+            "not_found_total", [], "count",
+        ),
+        _long(_ranked(by_endpoint, "endpoint", "not_found", 20), "top_not_found_endpoints", ["endpoint"], "count"),
+        _long(_ranked(by_host, "host", "not_found", 20), "top_not_found_hosts", ["host"], "count"),
+        _long(
+            by_day.where(F.col("not_found") > 0).select("day", F.col("not_found").alias("count")),
+            "not_found_by_day", ["day"], "count",
+        ),
+        _long(_ranked(by_day, "day", "not_found", 3), "top_not_found_days", ["day"], "count"),
+        _long(
+            nf_hour_year.groupBy("hour").agg(F.sum("count").alias("count")), "not_found_by_hour", ["hour"], "count"
+        ),
+        _long(nf_year, "not_found_by_year", ["year"], "count"),
+        _long(nf_year.orderBy(F.asc("count"), F.asc("year")).limit(10), "fewest_not_found_years", ["year"], "count"),
+        _long(
+            reports.busiest_endpoint_by_weekday(logs),
+            "busiest_endpoint_by_weekday", ["day_of_week", "endpoint"], "count",
+        ),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -318,7 +382,7 @@ def analysis_reports(logs: DataFrame) -> DataFrame:
 
 
 def access_log_analysis(spark: SparkSession, tables: str) -> DataFrame:
-    """Clean the access log once into stored tables, then run every report from the stored copy."""
+    """Clean the access log once into a stored table, store the shared aggregates, then read every report off them."""
     run = prepare_clean_log(
         access_lines(spark, tables), fresh_path(spark, "clean_log"), fresh_path(spark, "rejected_lines")
     )
@@ -327,4 +391,10 @@ def access_log_analysis(spark: SparkSession, tables: str) -> DataFrame:
         F.concat_ws("|", "stage", "column").alias("key"),
         F.col("nulls").cast("double").alias("value"),
     )
-    return analysis_reports(run.clean).unionByName(audits)
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        path = fresh_path(spark, f"analysis_{name}")
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+    return analysis_reports(run.clean, store).unionByName(audits)
