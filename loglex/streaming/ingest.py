@@ -142,12 +142,13 @@ def partition_completion(messages: DataFrame, num_partitions: int = 8) -> DataFr
     """Per topic partition ``0..num_partitions-1``: lines, end markers and whether it ended.
 
     A partition has ended when its message with the highest offset is an
-    end marker; one that delivered nothing has 0, 0 and false. The
-    aggregation has one row per partition, and so has the spine of partition
-    numbers it is joined to.
+    end marker; one that delivered nothing has 0, 0 and false. Messages of
+    other partitions are left out before aggregating, so the broadcast
+    aggregate has at most ``num_partitions`` rows.
     """
     marker = is_end_marker("value")
-    per_partition = messages.groupBy("partition").agg(
+    wanted = F.col("partition").between(0, num_partitions - 1)
+    per_partition = messages.where(wanted).groupBy("partition").agg(
         F.count_if(~marker).alias("records"),
         F.count_if(marker).alias("markers"),
         F.max_by(marker, "offset").alias("ended"),
