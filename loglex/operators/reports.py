@@ -5,7 +5,7 @@ The input of every report is the clean log (see
 protocol, status int, content_size bigint, time timestamp_ntz`` plus any
 identifier columns. Reports that use the time leave rows with a null time
 out. "Daily" means day of month by default, so the same day of different
-months merges, as in the original analysis; ``grain="date"`` uses the
+months merges, which suits a log covering one month; ``grain="date"`` uses the
 calendar date instead.
 """
 
@@ -147,8 +147,8 @@ def daily_requests(logs: DataFrame) -> DataFrame:
 def daily_requests_per_host(logs: DataFrame, grain: str = "day") -> DataFrame:
     """Per day: ``total_reqs``, distinct ``total_hosts`` and ``avg_reqs`` = their ratio.
 
-    The original job joined two aggregates on the day; one aggregation with
-    a count and a distinct count gives the same rows with one input pass.
+    Joining a per-day count to a per-day distinct count on the day gives the
+    same rows; one aggregation with both does it in one input pass.
     """
     key = "day" if grain == "day" else "date"
     return (
@@ -259,7 +259,12 @@ def busiest_endpoint_by_weekday_join(logs: DataFrame, match_weekday: bool = True
 
 
 def busiest_endpoint_count_semijoin(logs: DataFrame) -> DataFrame:
-    """Weekday endpoint counts equal to the maximum of any weekday (the literal original result)."""
+    """Weekday endpoint counts equal to the maximum of any weekday, not only their own.
+
+    A semi join on the count alone gives this wider result; it keeps every
+    row that the per-weekday form keeps, plus rows of other weekdays that
+    happen to reach the same count.
+    """
     return busiest_endpoint_by_weekday_join(logs, match_weekday=False)
 
 
