@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglex.functions.logfields import calendar_parts, iso_weekday
@@ -122,6 +122,21 @@ def approx_daily_unique_hosts(logs: DataFrame, rsd: float = 0.05) -> DataFrame:
     return _day(logs).groupBy("day").agg(F.approx_count_distinct("host", rsd).alias("approx_hosts")).orderBy("day")
 
 
+def top_bytes_endpoints(logs: DataFrame, n: int = 20) -> DataFrame:
+    """Endpoints that served the most bytes: ``endpoint, bytes, requests``; ties by ascending endpoint.
+
+    A missing size counts as 0, as everywhere in the clean log. The sums are
+    partial per task before the shuffle, and only a bounded heap of ``n``
+    rows per task reaches the final merge.
+    """
+    return (
+        logs.groupBy("endpoint")
+        .agg(F.sum("content_size").alias("bytes"), F.count(F.lit(1)).alias("requests"))
+        .orderBy(F.desc("bytes"), F.asc("endpoint"))
+        .limit(n)
+    )
+
+
 # ---- days --------------------------------------------------------------------
 
 def host_days(logs: DataFrame, keys: Sequence[str] = ROW_KEYS) -> DataFrame:
@@ -166,6 +181,32 @@ def request_calendar_parts(logs: DataFrame, keys: Sequence[str] = ROW_KEYS) -> D
     return _timed(logs).select(*keys, *[parts[p].alias(p) for p in ("day", "hour", "year", "day_of_week")])
 
 
+def daily_status_classes(logs: DataFrame) -> DataFrame:
+    """Per calendar date: requests, 2xx, 3xx, 4xx and 5xx counts and the error rate.
+
+    ``error_rate`` is the share of 4xx and 5xx responses among the day's
+    requests. Statuses outside 200..599 count only in ``requests``. Sorted by date.
+    """
+    status = F.col("status")
+
+    def in_class(low: int) -> Column:
+        return F.count_if(status.between(low, low + 99))
+
+    return (
+        _day(logs, "date")
+        .groupBy("date")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            in_class(200).alias("ok"),
+            in_class(300).alias("redirects"),
+            in_class(400).alias("client_errors"),
+            in_class(500).alias("server_errors"),
+        )
+        .withColumn("error_rate", ratio(F.col("client_errors") + F.col("server_errors"), "requests"))
+        .orderBy("date")
+    )
+
+
 # ---- 404s --------------------------------------------------------------------
 
 def not_found_total(logs: DataFrame) -> DataFrame:

@@ -268,6 +268,14 @@ def fewest_not_found_years(spark, tables):
     return reports.fewest_not_found_years(clean_log(spark, tables), 10)
 
 
+def top_bytes_endpoints(spark, tables):
+    return reports.top_bytes_endpoints(clean_log(spark, tables), 20)
+
+
+def daily_status_classes(spark, tables):
+    return reports.daily_status_classes(clean_log(spark, tables))
+
+
 def request_calendar_parts(spark, tables):
     return reports.request_calendar_parts(clean_log(spark, tables))
 
@@ -292,7 +300,7 @@ def _ranked(counts: DataFrame, key: str, count_col: str, n: int) -> DataFrame:
 def analysis_rollups(logs: DataFrame) -> dict[str, DataFrame]:
     """The shared aggregates that the analysis reports are read off.
 
-    Per endpoint (requests, non-200, 404), per host (requests, 404), per day
+    Per endpoint (requests, non-200, 404, bytes), per host (requests, 404), per day
     of month (requests, distinct hosts, 404), 404s per hour and year, and
     per status. Each is partial before its shuffle, so a host or endpoint
     with a third of all rows is combined inside each task first.
@@ -304,6 +312,7 @@ def analysis_rollups(logs: DataFrame) -> dict[str, DataFrame]:
             F.count(F.lit(1)).alias("requests"),
             F.count_if(status != 200).alias("non_ok"),
             F.count_if(status == 404).alias("not_found"),
+            F.sum("content_size").alias("bytes"),
         ),
         "by_host": logs.groupBy("host").agg(
             F.count(F.lit(1)).alias("requests"), F.count_if(status == 404).alias("not_found")
@@ -348,6 +357,10 @@ def analysis_reports(logs: DataFrame, store=None) -> DataFrame:
         _long(_ranked(by_host, "host", "requests", 10), "top_hosts", ["host"], "count"),
         _long(_ranked(by_endpoint, "endpoint", "requests", 20), "top_endpoints", ["endpoint"], "count"),
         _long(_ranked(by_endpoint, "endpoint", "non_ok", 10), "top_non_ok_endpoints", ["endpoint"], "count"),
+        _long(
+            by_endpoint.orderBy(F.desc("bytes"), F.asc("endpoint")).limit(20),
+            "top_bytes_endpoints", ["endpoint"], "bytes",
+        ),
         _long(by_host.agg(F.count("host").alias("count")), "unique_host_count", [], "count"),
         _long(by_day.select("day", F.col("total_hosts").alias("count")), "daily_unique_hosts", ["day"], "count"),
         _long(

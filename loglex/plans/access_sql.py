@@ -179,6 +179,17 @@ DAILY_REQUESTS_BY_DATE = _on_clean("""
 SELECT CAST(time AS DATE) AS date, count(*) AS total_reqs, count(DISTINCT host) AS total_hosts,
   count(*) / count(DISTINCT host) AS avg_reqs
 FROM clean WHERE time IS NOT NULL GROUP BY 1 ORDER BY 1""")
+TOP_BYTES_ENDPOINTS = _on_clean("""
+SELECT endpoint, sum(content_size) AS bytes, count(*) AS requests
+FROM clean GROUP BY endpoint ORDER BY bytes DESC, endpoint LIMIT 20""")
+DAILY_STATUS_CLASSES = _on_clean("""
+SELECT CAST(time AS DATE) AS date, count(*) AS requests,
+  count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS ok,
+  count(*) FILTER (WHERE status BETWEEN 300 AND 399) AS redirects,
+  count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+  count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+  count(*) FILTER (WHERE status BETWEEN 400 AND 599) / count(*) AS error_rate
+FROM clean WHERE time IS NOT NULL GROUP BY 1 ORDER BY 1""")
 NOT_FOUND_REQUESTS = _on_clean("SELECT * FROM clean WHERE status = 404")
 NOT_FOUND_TOTAL = _on_clean("SELECT count(*) FILTER (WHERE status = 404) AS count FROM clean")
 NOT_FOUND_BY_DAY = _on_clean("""

@@ -26,6 +26,7 @@ def standalone(logs):
         long(r.top_hosts(logs), "top_hosts", ["host"], "count"),
         long(r.top_endpoints(logs), "top_endpoints", ["endpoint"], "count"),
         long(r.top_non_ok_endpoints(logs), "top_non_ok_endpoints", ["endpoint"], "count"),
+        long(r.top_bytes_endpoints(logs), "top_bytes_endpoints", ["endpoint"], "bytes"),
         long(r.unique_host_count(logs), "unique_host_count", [], "count"),
         long(r.daily_unique_hosts(logs), "daily_unique_hosts", ["day"], "count"),
         long(r.daily_requests_per_host(logs), "daily_avg_reqs_per_host", ["day"], "avg_reqs"),
