@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loglex.functions.logfields import LENIENT_FIELDS
+from loglex.functions.logfields import LENIENT_FIELDS, clf_wall_clock
 from loglex.functions.numeric import ratio
 from loglex.operators import parse, quality, reports
 from loglex.operators.ranking import count_by, rank_counts
@@ -102,40 +102,67 @@ class CleanRun:
     null_profile: DataFrame
 
 
-def _null_metrics(prefix: str):
-    return [F.count_if(F.col(c).isNull()).alias(f"{prefix}{c}") for c in LENIENT_FIELDS]
+def _stage_null_metrics(stage: str) -> list:
+    """Null counts of the lenient fields at one cleaning stage, over the parsed rows of one pass."""
+    kept = F.col("status").isNotNull()
+    out = []
+    for c in LENIENT_FIELDS:
+        isnull = F.col(c).isNull()
+        if stage == "parsed":
+            m = F.count_if(isnull)
+        elif stage == "size_filled" and c == "content_size":
+            m = F.lit(0).cast("bigint")
+        else:
+            m = F.count_if(kept & isnull)
+        out.append(m.alias(c))
+    return out
 
 
-def prepare_clean_log(lines: DataFrame, output: str, quarantine: str) -> CleanRun:
-    """Clean raw lines into the table at ``output`` and quarantine rejected lines.
+def prepare_clean_log(lines: DataFrame, output: str) -> CleanRun:
+    """Clean raw lines and quarantine rejected ones in one pass, into the new table at ``output``.
 
-    Null counts of the three stages (parsed, status dropped, size filled)
-    are collected with ``observe`` while the clean table is written, so the
-    audit costs no extra pass over the input. ``output`` and ``quarantine``
-    must be new paths: the write fails rather than delete an existing table.
+    Every line is parsed once. Lines with a status become clean rows (size
+    filled with 0, request time converted); non-null lines without one keep
+    their text and salvaged fields as rejected rows; null lines go nowhere.
+    Both kinds are written together, partitioned by ``part``
+    (``clean`` / ``rejected``), so the raw log is scanned once, and each is
+    read back through partition pruning. Null counts of the three stages
+    (parsed, status dropped, size filled) are collected with ``observe``
+    during the same write. ``output`` must be a new path: the write fails
+    rather than delete an existing table.
     """
     spark = lines.sparkSession
     stages = [Observation(f"nulls_{s}") for s in quality.CLEANING_STAGES]
-    parsed = parse.parse_lenient(lines).observe(stages[0], *_null_metrics(""))
-    dropped = parse.drop_missing_status(parsed).observe(stages[1], *_null_metrics(""))
-    filled = parse.fill_missing_size(dropped).observe(stages[2], *_null_metrics(""))
-    parse.with_request_time(filled).write.mode("errorifexists").parquet(output)
-    quality.rejected_lines(lines).write.mode("errorifexists").parquet(quarantine)
-    rows = [
+    parsed = parse.parse_lenient(lines, keep_line=True)
+    for stage, obs in zip(quality.CLEANING_STAGES, stages):
+        parsed = parsed.observe(obs, *_stage_null_metrics(stage))
+    kept = F.col("status").isNotNull()
+    others = [c for c in lines.columns if c != "value"]
+    rows = parsed.where(F.col("value").isNotNull()).select(
+        *others,
+        "host", "method", "endpoint", "protocol", "status",
+        F.when(kept, F.coalesce("content_size", F.lit(0).cast("bigint"))).otherwise(F.col("content_size")).alias("content_size"),
+        F.when(kept, clf_wall_clock("timestamp")).alias("time"),
+        F.when(~kept, F.col("timestamp")).alias("timestamp"),
+        F.when(~kept, F.col("value")).alias("value"),
+        F.when(kept, F.lit("clean")).otherwise(F.lit("rejected")).alias("part"),
+    )
+    rows.write.mode("errorifexists").partitionBy("part").parquet(output)
+    stored = spark.read.parquet(output)
+    clean = stored.where(F.col("part") == "clean").select(*others, *parse.CLEAN_FIELDS)
+    rejected = stored.where(F.col("part") == "rejected").select(*others, *LENIENT_FIELDS, "value")
+    profile_rows = [
         (stage, c, int(obs.get[c]))
         for stage, obs in zip(quality.CLEANING_STAGES, stages)
         for c in LENIENT_FIELDS
     ]
-    profile = spark.createDataFrame(rows, "stage string, column string, nulls bigint")
-    return CleanRun(spark.read.parquet(output), spark.read.parquet(quarantine), profile)
+    profile = spark.createDataFrame(profile_rows, "stage string, column string, nulls bigint")
+    return CleanRun(clean, rejected, profile)
 
 
 def clean_access_log(spark: SparkSession, tables: str) -> DataFrame:
     """Run the cleaning job into a fresh folder and return the stored clean table."""
-    run = prepare_clean_log(
-        access_lines(spark, tables), fresh_path(spark, "clean_log"), fresh_path(spark, "rejected_lines")
-    )
-    return run.clean
+    return prepare_clean_log(access_lines(spark, tables), fresh_path(spark, "clean_log")).clean
 
 
 # ---- reports -----------------------------------------------------------------
@@ -396,9 +423,7 @@ def analysis_reports(logs: DataFrame, store=None) -> DataFrame:
 
 def access_log_analysis(spark: SparkSession, tables: str) -> DataFrame:
     """Clean the access log once into a stored table, store the shared aggregates, then read every report off them."""
-    run = prepare_clean_log(
-        access_lines(spark, tables), fresh_path(spark, "clean_log"), fresh_path(spark, "rejected_lines")
-    )
+    run = prepare_clean_log(access_lines(spark, tables), fresh_path(spark, "clean_log"))
     audits = run.null_profile.select(
         F.lit("null_profile").alias("report"),
         F.concat_ws("|", "stage", "column").alias("key"),
