@@ -124,9 +124,11 @@ def prepare_clean_log(lines: DataFrame, output: str) -> CleanRun:
     Every line is parsed once. Lines with a status become clean rows (size
     filled with 0, request time converted); non-null lines without one keep
     their text and salvaged fields as rejected rows; null lines go nowhere.
-    Both kinds are written together, partitioned by ``part``
-    (``clean`` / ``rejected``), so the raw log is scanned once, and each is
-    read back through partition pruning. Null counts of the three stages
+    Both kinds are written together as one table with a ``part`` column
+    (``clean`` / ``rejected``), so the raw log is scanned once; each is read
+    back with a filter on ``part`` that reaches the Parquet reader. The
+    table is not partitioned by ``part``, because a partitioned write sorts
+    every task's rows before writing them. Null counts of the three stages
     (parsed, status dropped, size filled) are collected with ``observe``
     during the same write. ``output`` must be a new path: the write fails
     rather than delete an existing table.
@@ -147,7 +149,7 @@ def prepare_clean_log(lines: DataFrame, output: str) -> CleanRun:
         F.when(~kept, F.col("value")).alias("value"),
         F.when(kept, F.lit("clean")).otherwise(F.lit("rejected")).alias("part"),
     )
-    rows.write.mode("errorifexists").partitionBy("part").parquet(output)
+    rows.write.mode("errorifexists").parquet(output)
     stored = spark.read.parquet(output)
     clean = stored.where(F.col("part") == "clean").select(*others, *parse.CLEAN_FIELDS)
     rejected = stored.where(F.col("part") == "rejected").select(*others, *LENIENT_FIELDS, "value")
