@@ -267,13 +267,13 @@ def busiest_endpoint_by_weekday(logs: DataFrame) -> DataFrame:
     sides of the shuffle to the weekday partitions: each task forwards only
     its locally top rows, and a weekday's full endpoint list is never moved.
     """
+    return busiest_of_weekday_counts(weekday_endpoint_counts(logs))
+
+
+def busiest_of_weekday_counts(counts: DataFrame) -> DataFrame:
+    """Rows of ``day_of_week, endpoint, count`` that equal their weekday's maximum (all ties kept)."""
     w = Window.partitionBy("day_of_week").orderBy(F.desc("count"))
-    return (
-        weekday_endpoint_counts(logs)
-        .withColumn("_rank", F.rank().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    return counts.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def _weekday_maxima(counts: DataFrame) -> DataFrame:

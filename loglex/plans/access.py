@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loglex.functions.logfields import LENIENT_FIELDS, clf_wall_clock
+from loglex.functions.logfields import LENIENT_FIELDS, clf_wall_clock, iso_weekday
 from loglex.functions.numeric import ratio
 from loglex.operators import parse, quality, reports
-from loglex.operators.ranking import count_by, rank_counts
+from loglex.operators.ranking import rank_counts
 from loglex.operators.sampling import keyed_sample
 from loglex.plans.tables import load
 from loglex.workspace import fresh_path
@@ -326,58 +326,114 @@ def _ranked(counts: DataFrame, key: str, count_col: str, n: int) -> DataFrame:
     return rank_counts(c, key, n)
 
 
-def analysis_rollups(logs: DataFrame) -> dict[str, DataFrame]:
-    """The shared aggregates that the analysis reports are read off.
+# Groupings of the shared aggregate, by the columns that form each one.
+GROUPINGS = {
+    "by_endpoint": ("endpoint",),
+    "by_host": ("host",),
+    "not_found_hour_year": ("nf_hour", "nf_year"),
+    "by_status": ("status",),
+    "size_stats": (),
+    "weekday_endpoint": ("day_of_week", "endpoint"),
+}
+_GROUP_COLS = ("endpoint", "host", "nf_hour", "nf_year", "status", "day_of_week")
 
-    Per endpoint (requests, non-200, 404, bytes), per host (requests, 404), per day
-    of month (requests, distinct hosts, 404), 404s per hour and year, and
-    per status. Each is partial before its shuffle, so a host or endpoint
-    with a third of all rows is combined inside each task first.
+
+def _grouping_id(cols: tuple[str, ...]) -> int:
+    """Spark's ``grouping_id()`` of a grouping set: one bit per grouping column not in it, first column highest."""
+    n = len(_GROUP_COLS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(_GROUP_COLS) if c not in cols)
+
+
+def shared_aggregate(logs: DataFrame) -> DataFrame:
+    """One grouping-sets aggregation over the clean log for all reports but the daily ones.
+
+    Grouping sets per endpoint, per host, per hour and year of 404s, per
+    status, over everything (size statistics) and per weekday and endpoint
+    are computed in one scan and one shuffle: Spark expands each row once
+    per set and aggregates partially before the shuffle, so a hot host or
+    endpoint is combined inside each task. ``gid`` tells the sets apart.
+    The hour and year are set only on timed 404 rows and the weekday only
+    on timed rows; other rows fall into a null group of that set, which the
+    readers drop.
+    """
+    status, t = F.col("status"), F.col("time")
+    timed = t.isNotNull()
+    rows = logs.select(
+        "endpoint", "host", "status", "content_size",
+        F.when(timed & (status == 404), F.hour(t)).alias("nf_hour"),
+        F.when(timed & (status == 404), F.year(t)).alias("nf_year"),
+        F.when(timed, iso_weekday(t)).alias("day_of_week"),
+    )
+    c = F.col("content_size")
+    return rows.groupingSets([list(g) for g in GROUPINGS.values()], *_GROUP_COLS).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(status != 200).alias("non_ok"),
+        F.count_if(status == 404).alias("not_found"),
+        F.sum(c).alias("bytes"),
+        F.min(c).alias("min_"),
+        F.max(c).alias("max_"),
+        F.avg(c).alias("mean_"),
+        F.stddev_samp(c).alias("std_"),
+        F.count(c).alias("count_content_size"),
+    )
+
+
+def daily_aggregate(logs: DataFrame) -> DataFrame:
+    """Per day of month of timed requests: requests, distinct hosts and 404s.
+
+    Kept apart from :func:`shared_aggregate` because a distinct count there
+    would be computed for every grouping set.
     """
     status = F.col("status")
-    timed = logs.where(F.col("time").isNotNull())
-    return {
-        "by_endpoint": logs.groupBy("endpoint").agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.count_if(status != 200).alias("non_ok"),
-            F.count_if(status == 404).alias("not_found"),
-            F.sum("content_size").alias("bytes"),
-        ),
-        "by_host": logs.groupBy("host").agg(
-            F.count(F.lit(1)).alias("requests"), F.count_if(status == 404).alias("not_found")
-        ),
-        "by_day": timed.groupBy(F.dayofmonth("time").alias("day")).agg(
+    return (
+        logs.where(F.col("time").isNotNull())
+        .groupBy(F.dayofmonth("time").alias("day"))
+        .agg(
             F.count(F.lit(1)).alias("total_reqs"),
             F.count_distinct("host").alias("total_hosts"),
             F.count_if(status == 404).alias("not_found"),
-        ),
-        "not_found_hour_year": timed.where(status == 404)
-        .groupBy(F.hour("time").alias("hour"), F.year("time").alias("year"))
-        .agg(F.count(F.lit(1)).alias("count")),
-        "by_status": count_by(logs, "status"),
-    }
+        )
+    )
+
+
+def _grouping(shared: DataFrame, name: str) -> DataFrame:
+    return shared.where(F.col("gid") == _grouping_id(GROUPINGS[name]))
 
 
 def analysis_reports(logs: DataFrame, store=None) -> DataFrame:
     """Every report of the batch analysis in one long table ``report, key, value``.
 
-    Reports that share a grouping key are read off one aggregate of
-    :func:`analysis_rollups`. ``store(name, df) -> DataFrame`` may write each
-    aggregate and return the stored copy; then the clean log is scanned
-    seven times in all (five aggregates, the size statistics and the
-    weekday counts) instead of once per report. Without ``store`` the plan
-    stays lazy. Either way the rows equal those of the separate report
-    functions in :mod:`loglex.operators.reports`.
+    All reports are read off two aggregates, :func:`shared_aggregate` and
+    :func:`daily_aggregate`. ``store(name, df) -> DataFrame`` should write
+    each aggregate and return the stored copy: then the clean log is scanned
+    twice in all and the reports read the small stored tables. Without
+    ``store`` the plan stays lazy, and Catalyst prunes each report's copy of
+    the aggregates separately, so each report scans the log again. Either
+    way the rows equal those of the separate report functions in
+    :mod:`loglex.operators.reports`.
     """
-    rollups = analysis_rollups(logs)
+    shared, by_day = shared_aggregate(logs), daily_aggregate(logs)
     if store is not None:
-        rollups = {name: store(name, df) for name, df in rollups.items()}
-    by_endpoint, by_host, by_day = rollups["by_endpoint"], rollups["by_host"], rollups["by_day"]
-    nf_hour_year, by_status = rollups["not_found_hour_year"], rollups["by_status"]
+        shared, by_day = store("shared", shared), store("daily", by_day)
+    by_endpoint = _grouping(shared, "by_endpoint")
+    by_host = _grouping(shared, "by_host")
+    by_status = _grouping(shared, "by_status").select("status", F.col("requests").alias("count"))
+    nf_hour_year = (
+        _grouping(shared, "not_found_hour_year")
+        .where(F.col("nf_hour").isNotNull())
+        .select(F.col("nf_hour").alias("hour"), F.col("nf_year").alias("year"), F.col("requests").alias("count"))
+    )
     nf_year = nf_hour_year.groupBy("year").agg(F.sum("count").alias("count"))
+    size_stats = _grouping(shared, "size_stats")
+    weekday_counts = (
+        _grouping(shared, "weekday_endpoint")
+        .where(F.col("day_of_week").isNotNull())
+        .select("day_of_week", "endpoint", F.col("requests").alias("count"))
+    )
 
     parts = [
-        _long(reports.content_size_stats(logs).select(F.inline(F.array(*[
+        _long(size_stats.select(F.inline(F.array(*[
             F.struct(F.lit(c).alias("stat"), F.col(c).cast("double").alias("v"))
             for c in ("min_", "max_", "mean_", "std_", "count_content_size")
         ]))), "content_size_stats", ["stat"], "v"),
@@ -413,7 +469,7 @@ def analysis_reports(logs: DataFrame, store=None) -> DataFrame:
         _long(nf_year, "not_found_by_year", ["year"], "count"),
         _long(nf_year.orderBy(F.asc("count"), F.asc("year")).limit(10), "fewest_not_found_years", ["year"], "count"),
         _long(
-            reports.busiest_endpoint_by_weekday(logs),
+            reports.busiest_of_weekday_counts(weekday_counts),
             "busiest_endpoint_by_weekday", ["day_of_week", "endpoint"], "count",
         ),
     ]
