@@ -72,11 +72,14 @@ def bisecting_request_clusters(spark, tables):
 
 
 def _quality_row(spark, name: str, model, data: DataFrame) -> DataFrame:
+    """One row ``model, silhouette, wssse``; both scores are distributed aggregates read as numbers."""
     assigned = cl.assign_clusters(model, data).persist(StorageLevel.MEMORY_AND_DISK)
-    centers = cl.cluster_centers(spark, model, cl.FEATURES)
-    wssse = cl.within_cluster_sse(assigned, centers)
-    score = cl.silhouette(assigned)
-    return wssse.select(F.lit(name).alias("model"), F.lit(score).alias("silhouette"), "wssse")
+    try:
+        wssse = cl.within_cluster_sse(assigned, cl.cluster_centers(spark, model, cl.FEATURES)).first().wssse
+        score = cl.silhouette(assigned)
+    finally:
+        assigned.unpersist()
+    return spark.createDataFrame([(name, score, wssse)], "model string, silhouette double, wssse double")
 
 
 def cluster_quality(spark, tables):
