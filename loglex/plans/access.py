@@ -3,8 +3,9 @@
 The raw input is the ``access_lines`` table (``log_file, line_no, value``):
 one row per line of the gzip log files. Report jobs build the clean log
 lazily from it, so Catalyst keeps only the field searches a report needs;
-:func:`access_log_analysis` instead writes the clean table once and runs all
-reports from the stored copy.
+:func:`access_log_analysis` instead parses every line once into a stored
+clean table (with the quarantined lines beside it), stores two aggregates of
+that table and reads every report off them.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loglex.functions.text import split_tokens, strip_punctuation as strip_punct
+from loglex.functions.text import strip_punctuation as strip_punct
 from loglex.operators import words
 from loglex.plans.tables import load, load_for_parsing
 from loglex.sources.files import parse_word_counts, read_word_counts, stop_word_table, write_word_counts
