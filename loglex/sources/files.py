@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,13 @@ def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataF
     input is returned unchanged and is never shuffled. Filters and column
     pruning still reach the scan through the repartition.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    try:
+        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        # Spark Connect sessions expose neither; leave the plan as it is.
+        return df
+    if have >= want:
         return df
     return df.repartition(want)
 
