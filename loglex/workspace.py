@@ -11,19 +11,25 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables and checkpoints."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    missing = RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+    try:
+        sc = spark.sparkContext
+    except PySparkNotImplementedError:
+        raise missing from None
+    root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        raise missing
     root = tempfile.mkdtemp(prefix="loglex-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir().rstrip("/")
