@@ -27,6 +27,9 @@ REQUEST_PATTERN = r'"(\S+)\s(\S+)\s*(\S*)"'
 STATUS_PATTERN = r"\s(\d{3})\s"
 SIZE_PATTERN = r"\s(\d+)$"
 
+# Combined format: a quoted referrer and a quoted agent after the status and size.
+REFERRER_PATTERN = r'\s\d{3}\s\S+\s"([^"]*)"\s"[^"]*"'
+
 # Strict grammar: one whole-line match; groups 1, 4, 5, 6, 7 and 8 are kept.
 STRICT_PATTERN = r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)" (\d{3}) (\S+)'
 STRICT_GROUPS = {
@@ -101,6 +104,11 @@ def strict_fields(line: str | Column, names=tuple(STRICT_GROUPS)) -> dict[str, C
     return {n: F.get(parts, _STRICT_ORDER.index(n)) for n in names}
 
 
+def referrer(line: str | Column) -> Column:
+    """The referrer of a combined-format line (first quoted field after status and size); ``''`` when absent."""
+    return F.regexp_extract(_col(line), REFERRER_PATTERN, 1)
+
+
 def has_status(line: str | Column) -> Column:
     """True when the line holds a whitespace-delimited three-digit token."""
     return _col(line).rlike(r"\s\d{3}\s")

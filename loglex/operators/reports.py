@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglex.functions.logfields import calendar_parts, iso_weekday
+from loglex.functions.logfields import calendar_parts, iso_weekday, referrer
 from loglex.functions.numeric import ratio
 from loglex.operators.ranking import bottom_k, count_by, top_k
 
@@ -137,6 +137,16 @@ def top_bytes_endpoints(logs: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
+def top_referrers(lines: DataFrame, n: int = 20, line_col: str = "value") -> DataFrame:
+    """Most frequent referrers of raw combined-format lines: ``referrer, count``; ties by ascending referrer.
+
+    Takes raw lines, since the clean log has no referrer. Lines without a
+    referrer field, and the placeholders ``-`` and ``''``, are left out.
+    """
+    refs = lines.select(referrer(line_col).alias("referrer")).where(~F.col("referrer").isin("", "-"))
+    return top_k(refs, "referrer", n)
+
+
 # ---- days --------------------------------------------------------------------
 
 def host_days(logs: DataFrame, keys: Sequence[str] = ROW_KEYS) -> DataFrame:

@@ -302,6 +302,10 @@ def top_bytes_endpoints(spark, tables):
     return reports.top_bytes_endpoints(clean_log(spark, tables), 20)
 
 
+def top_referrers(spark, tables):
+    return reports.top_referrers(access_lines(spark, tables), 20)
+
+
 def daily_status_classes(spark, tables):
     return reports.daily_status_classes(clean_log(spark, tables))
 

@@ -179,6 +179,11 @@ DAILY_REQUESTS_BY_DATE = _on_clean("""
 SELECT CAST(time AS DATE) AS date, count(*) AS total_reqs, count(DISTINCT host) AS total_hosts,
   count(*) / count(DISTINCT host) AS avg_reqs
 FROM clean WHERE time IS NOT NULL GROUP BY 1 ORDER BY 1""")
+REFERRER_RE = rf'{WS}\d{{3}}{WS}{NWS}+{WS}"([^"]*)"{WS}"[^"]*"'
+TOP_REFERRERS = f"""
+WITH r AS (SELECT regexp_extract(value, '{REFERRER_RE}', 1) AS referrer FROM access_lines WHERE value IS NOT NULL)
+SELECT referrer, count(*) AS count FROM r WHERE referrer NOT IN ('', '-')
+GROUP BY referrer ORDER BY count DESC, referrer LIMIT 20"""
 TOP_BYTES_ENDPOINTS = _on_clean("""
 SELECT endpoint, sum(content_size) AS bytes, count(*) AS requests
 FROM clean GROUP BY endpoint ORDER BY bytes DESC, endpoint LIMIT 20""")

@@ -107,3 +107,23 @@ def test_clean_logs_and_audits(lines):
     blank = {r["column"]: r["missing"] for r in quality.blank_field_profile(parse.parse_lenient(lines)).collect()}
     assert blank["status"] == 4 and blank["host"] >= 4
     assert quality.null_line_count(lines).first()["null_lines"] == 1
+
+
+def test_referrer_of_combined_lines(spark):
+    from loglex.functions.logfields import referrer
+    from loglex.operators.reports import top_referrers
+
+    # Made-up lines: combined format, common format, placeholder referrer, empty referrer.
+    rows = [
+        ('h - - [01/Jan/2023:00:00:00 +0000] "GET / HTTP/1.0" 200 5 "http://a.example/x" "agent 1"',),
+        ('h - - [01/Jan/2023:00:00:01 +0000] "GET / HTTP/1.0" 200 5 "http://a.example/x" "agent 2"',),
+        ('h - - [01/Jan/2023:00:00:02 +0000] "GET /b HTTP/1.0" 404 - "http://b.example/" "agent"',),
+        ('h - - [01/Jan/2023:00:00:03 +0000] "GET / HTTP/1.0" 200 5',),
+        ('h - - [01/Jan/2023:00:00:04 +0000] "GET / HTTP/1.0" 200 5 "-" "agent"',),
+        ('h - - [01/Jan/2023:00:00:05 +0000] "GET / HTTP/1.0" 200 5 "" "agent"',),
+        (None,),
+    ]
+    lines = spark.createDataFrame(rows, "value string")
+    got = [r.r for r in lines.select(referrer("value").alias("r")).collect()]
+    assert got == ["http://a.example/x", "http://a.example/x", "http://b.example/", "", "-", "", None]
+    assert [tuple(r) for r in top_referrers(lines).collect()] == [("http://a.example/x", 2), ("http://b.example/", 1)]

@@ -22,6 +22,7 @@ ORDERED = {
     "top_not_found_hosts": [("count", DESC), ("host", ASC)],
     "top_not_found_days": [("count", DESC), ("day", ASC)],
     "top_bytes_endpoints": [("bytes", DESC), ("endpoint", ASC)],
+    "top_referrers": [("count", DESC), ("referrer", ASC)],
     "fewest_not_found_years": [("count", ASC), ("year", ASC)],
     "not_found_by_year": [("year", DESC)],
     "not_found_by_day": [("day", ASC)],
@@ -47,7 +48,7 @@ ORDERED = {
 
 TOP_K = [
     "top_hosts", "top_endpoints", "top_non_ok_endpoints", "top_not_found_endpoints", "top_not_found_hosts",
-    "top_not_found_days", "top_bytes_endpoints", "fewest_not_found_years", "log_preview", "top_ingested_hosts",
+    "top_not_found_days", "top_bytes_endpoints", "top_referrers", "fewest_not_found_years", "log_preview", "top_ingested_hosts",
     "top_words", "top_long_words", "top_words_overall", "top_long_words_alphabetical",
 ]
 
