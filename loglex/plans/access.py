@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loglex.functions.logfields import LENIENT_FIELDS, clf_wall_clock, iso_weekday
 from loglex.functions.numeric import ratio
-from loglex.operators import parse, quality, reports
+from loglex.operators import arrival, parse, quality, reports
 from loglex.operators.ranking import rank_counts
 from loglex.operators.sampling import keyed_sample
 from loglex.plans.tables import load
@@ -62,6 +62,15 @@ def request_time_utc(spark: SparkSession, tables: str) -> DataFrame:
     return _timed_lines(spark, tables, utc=True).withColumnRenamed("time", "time_utc")
 
 
+def late_line_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per log file, lines that arrive earlier in time than lines before them, and by how much.
+
+    Times are compared in UTC, so lines written under different offsets
+    order correctly.
+    """
+    return arrival.late_line_profile(_timed_lines(spark, tables, utc=True))
+
+
 # ---- audits ------------------------------------------------------------------
 
 def null_line_count(spark: SparkSession, tables: str) -> DataFrame:

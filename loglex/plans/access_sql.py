@@ -87,6 +87,15 @@ REQUEST_TIME_UTC = f"""
 SELECT log_file, line_no, timestamp,
   {_wall_clock('timestamp')} - to_minutes({_offset_minutes('timestamp')}) AS time_utc
 FROM ({LENIENT}) WHERE timestamp <> ''"""
+LATE_LINE_PROFILE = f"""
+WITH t AS (SELECT log_file, line_no, time_utc AS time FROM ({REQUEST_TIME_UTC})
+  WHERE log_file IS NOT NULL AND line_no IS NOT NULL AND time_utc IS NOT NULL),
+p AS (SELECT log_file, time, max(time) OVER (PARTITION BY log_file ORDER BY line_no, time
+  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM t),
+l AS (SELECT log_file, CASE WHEN time < prior THEN date_diff('second', time, prior) END AS lag FROM p)
+SELECT log_file, count(*) AS timed_lines, count(lag) AS late_lines, count(lag) / count(*) AS late_share,
+  max(lag) AS max_lag_seconds, avg(lag) AS mean_lag_seconds
+FROM l GROUP BY log_file ORDER BY log_file"""
 NULL_LINE_COUNT = "SELECT count(*) FILTER (WHERE value IS NULL) AS null_lines FROM access_lines"
 INCOMPLETE_PARSED_ROWS = f"""
 SELECT * FROM ({LENIENT})

@@ -22,7 +22,7 @@ ORACLE_JOBS = {
         "distinct_host_days daily_unique_hosts daily_requests daily_requests_per_host daily_requests_by_date "
         "not_found_requests not_found_total not_found_by_day not_found_by_hour not_found_by_year "
         "top_not_found_endpoints top_not_found_hosts top_not_found_days fewest_not_found_years "
-        "request_calendar_parts log_preview top_bytes_endpoints daily_status_classes top_referrers"
+        "request_calendar_parts log_preview top_bytes_endpoints daily_status_classes top_referrers late_line_profile"
     ),
     words_sql: (
         "tokenize_clean tokenize_raw strip_punctuation remove_stop_words long_tokens stop_word_list "
