@@ -185,6 +185,25 @@ def daily_requests_per_host(logs: DataFrame, grain: str = "day") -> DataFrame:
     )
 
 
+def approx_daily_requests_by_date(logs: DataFrame, rsd: float = 0.05) -> DataFrame:
+    """Per calendar date: exact ``total_reqs``, estimated ``approx_hosts`` and ``avg_reqs`` = their ratio.
+
+    The exact distinct count of ``daily_requests_per_host`` groups by (date,
+    host) before counting, which is a second aggregation level and a shuffle
+    of every distinct pair; over a log spanning years that is most of the
+    cost. A HyperLogLog sketch per date merges map-side like the request
+    count, so both come out of one partial aggregate and one shuffle of one
+    row per date and task. Sorted by date.
+    """
+    return (
+        _day(logs, "date")
+        .groupBy("date")
+        .agg(F.count(F.lit(1)).alias("total_reqs"), F.approx_count_distinct("host", rsd).alias("approx_hosts"))
+        .withColumn("avg_reqs", ratio("total_reqs", "approx_hosts"))
+        .orderBy("date")
+    )
+
+
 def request_calendar_parts(logs: DataFrame, keys: Sequence[str] = ROW_KEYS) -> DataFrame:
     """Day of month, hour, year and ISO weekday of every timed request."""
     parts = calendar_parts("time")

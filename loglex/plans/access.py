@@ -271,6 +271,10 @@ def daily_requests_by_date(spark, tables):
     return reports.daily_requests_per_host(clean_log(spark, tables), grain="date")
 
 
+def approx_daily_requests_by_date(spark, tables):
+    return reports.approx_daily_requests_by_date(clean_log(spark, tables))
+
+
 def not_found_requests(spark, tables):
     return reports.not_found_requests(clean_log(spark, tables))
 

@@ -28,6 +28,17 @@ def test_approx_daily_unique_hosts(spark, sf001):
     assert all(close(est[d], exact[d]) for d in exact), [(d, est[d], exact[d]) for d in exact]
 
 
+def test_approx_daily_requests_by_date(spark, sf001):
+    got = access.approx_daily_requests_by_date(spark, sf001).collect()
+    assert [r.date for r in got] == sorted(r.date for r in got)
+    exact = {r.date: r for r in access.daily_requests_by_date(spark, sf001).collect()}
+    assert {r.date for r in got} == exact.keys()
+    for r in got:
+        assert r.total_reqs == exact[r.date].total_reqs
+        assert close(r.approx_hosts, exact[r.date].total_hosts), (r.date, r.approx_hosts, exact[r.date].total_hosts)
+        assert r.avg_reqs == r.total_reqs / r.approx_hosts
+
+
 def test_approx_distinct_words(spark, sf001):
     est = words.approx_distinct_words(spark, sf001).first().approx_words
     clean = w.remove_stop_words(w.words(words.corpus(spark, sf001), "clean"), words.stop_list(spark, sf001, "clean"), "word")
