@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from loglex.llm.mixing import mix_sources, word_tokens
 from loglex.llm.nearest import nearest_vectors
 from loglex.llm.numbering import number_within
 from loglex.llm.packing import pack
+from loglex.llm.repeats import cut_spans, merge_spans, with_repeats
 from loglex.llm.sharding import Shard, assign_shards, even_topology
 from loglex.llm.simhash import near_duplicates
 from loglex.llm.token_files import document_tokens, write_token_files
@@ -123,3 +127,20 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
         "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What stays of every document without the 200-byte strings that occur elsewhere too."""
+
+    def digest(rows: pa.Array) -> tuple[list, ...]:
+        out = []
+        for row in rows.to_pylist():
+            data, spans = (row["text"] or "").encode(), merge_spans(row["repeats"])
+            removed = sum(stop - start for start, stop in spans)
+            out.append((len(data), removed, len(spans), hashlib.sha256(cut_spans(data, spans)).hexdigest()))
+        return tuple(zip(*out, strict=True)) if out else ([], [], [], [])
+
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    found = with_repeats(docs, "doc_id", "text").withColumn("_pair", F.struct("text", "repeats"))
+    schema = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
+    return with_computed(found, "_pair", schema, lambda: digest, ["doc_id"])
