@@ -28,7 +28,7 @@ def with_computed(
     taken = {n.lower() for n in names}
     carried = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
     out = StructType([df.schema[c] for c in carried] + list(added))
-    source = df.select(*[df[c] for c in carried], df[text].alias("_text"))
+    source = df.select(*[df[c] for c in carried], df[text].alias("_computed_from"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
