@@ -45,9 +45,10 @@ class ToxicityModel:
         unlabelled: list[set[bytes]],
         prior: float,
         features: int = 512,
-        steps: int = 400,
+        least_gain: float = 5.0,
+        steps: int = 600,
         rate: float = 0.05,
-        decay: float = 1e-3,
+        decay: float = 1e-4,
     ) -> ToxicityModel:
         """Minimise the non-negative positive-unlabelled risk.
 
@@ -56,6 +57,11 @@ class ToxicityModel:
         less ``p`` times that of the confirmed positives. An overfitted model
         drives this estimate below zero; such a step climbs out of it instead
         of descending further.
+
+        Features are the ``features`` words whose share among the positives
+        stands out most, by ``least_gain`` standard errors at least, so a small
+        sample doesn't learn from chance. At the end the bias is set so that the
+        unlabelled texts score ``prior`` on average.
         """
         if not positive or not unlabelled:
             return cls({}, float(np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))))
@@ -64,10 +70,10 @@ class ToxicityModel:
 
         def gain(word: bytes) -> float:
             a, b = (in_pos[word] + 0.5) / (n_pos + 1), (in_unl[word] + 0.5) / (n_unl + 1)
-            return abs(a - b) / np.sqrt(b * (1 - min(b, 0.999)) / n_pos)
+            return (a - b) / np.sqrt(b * (1 - min(b, 0.999)) / n_pos)
 
         frequent = sorted(w for w in in_pos if in_pos[w] >= max(3, n_pos // 500))
-        chosen = sorted(frequent, key=gain, reverse=True)[:features]
+        chosen = [w for w in sorted(frequent, key=gain, reverse=True)[:features] if gain(w) >= least_gain]
         index = {w: i for i, w in enumerate(chosen)}
 
         def matrix(texts: list[set[bytes]]) -> np.ndarray:
@@ -89,7 +95,11 @@ class ToxicityModel:
             grad[:-1] += decay * w[:-1]
             mean, square = 0.9 * mean + 0.1 * grad, 0.999 * square + 0.001 * grad**2
             w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        return cls({word: float(w[i]) for word, i in index.items()}, float(w[-1]))
+        rest, low, high = xu[:, :-1] @ w[:-1], -40.0, 40.0
+        for _ in range(60):
+            bias = (low + high) / 2
+            low, high = (bias, high) if _sigmoid(rest + bias).mean() < prior else (low, bias)
+        return cls({word: float(w[i]) for word, i in index.items()}, bias)
 
     def score(self, texts: list[str | None]) -> tuple[list[float]]:
         """Probability of being toxic for every text."""
