@@ -20,25 +20,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Lenient grammar: one search per field.
-HOST_PATTERN = r"^(\S+\.[\S+\.]+\S+)\s"
+# Lenient grammar: one search per field. Possessive runs keep every search linear, so a
+# long damaged line costs no more per character than a short one.
+HOST_PATTERN = r"^(?=\S+?\.\S\S)(\S++)\s"
 TIMESTAMP_PATTERN = r"\[(\d{2}/\w{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4})]"
-REQUEST_PATTERN = r'"(\S+)\s(\S+)\s*(\S*)"'
+# The endpoint is group 2, or group 4 when the request has no protocol after white space.
+REQUEST_PATTERN = r'"(\S++)\s(?:(\S++)\s++(\S*)"|(\S+)")'
 STATUS_PATTERN = r"\s(\d{3})\s"
 SIZE_PATTERN = r"\s(\d+)$"
 
 # Combined format: a quoted referrer and a quoted agent after the status and size.
 REFERRER_PATTERN = r'\s\d{3}\s\S+\s"([^"]*)"\s"[^"]*"'
 
-# Strict grammar: one whole-line match; groups 1, 4, 5, 6, 7 and 8 are kept.
-STRICT_PATTERN = r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)" (\d{3}) (\S+)'
+# Strict grammar: one whole-line match; the endpoint is again one of two groups.
+STRICT_PATTERN = (
+    r'^(\S++) (\S++) (\S++) \[([\w:/]++\s[+\-]\d{4})\] '
+    r'"(\S++) (?:(\S++)\s++(\S*)"|(\S+)") (\d{3}) (\S+)'
+)
 STRICT_GROUPS = {
-    "host": 1,
-    "date_time": 4,
-    "method": 5,
-    "endpoint": 6,
-    "protocol": 7,
-    "response_code": 8,
+    "host": "$1",
+    "date_time": "$4",
+    "method": "$5",
+    "endpoint": "$6$8",
+    "protocol": "$7",
+    "response_code": "$9",
 }
 
 LENIENT_FIELDS = ("host", "timestamp", "method", "endpoint", "protocol", "status", "content_size")
@@ -60,7 +65,7 @@ def _request_parts(v: Column) -> Column:
     group is empty. No group can hold ``\\n`` because all are ``\\S`` runs.
     """
     whole = r"^(?:(?s:.*?)" + REQUEST_PATTERN + r"(?s:.*)|(?s:.*))"
-    return F.split(F.regexp_replace(v, whole, "$1\n$2\n$3"), "\n", 3)
+    return F.split(F.regexp_replace(v, whole, "$1\n$2$4\n$3"), "\n", 3)
 
 
 def lenient_fields(line: str | Column) -> dict[str, Column]:
@@ -98,7 +103,7 @@ def strict_fields(line: str | Column, names=tuple(STRICT_GROUPS)) -> dict[str, C
     fields, and ``split`` takes the pieces apart. A null line gives nulls.
     """
     v = _col(line)
-    replacement = "\n".join(f"${STRICT_GROUPS[n]}" for n in _STRICT_ORDER)
+    replacement = "\n".join(STRICT_GROUPS[n] for n in _STRICT_ORDER)
     whole = r"^(?:" + STRICT_PATTERN[1:] + r"(?s:.*)|(?s:.*))"
     parts = F.split(F.regexp_replace(v, whole, replacement), "\n", len(_STRICT_ORDER))
     return {n: F.get(parts, _STRICT_ORDER.index(n)) for n in names}

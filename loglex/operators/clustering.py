@@ -56,8 +56,10 @@ def scale_features(df: DataFrame, col: str = "raw_features", out: str = "feature
     """Divide each feature by its sample standard deviation (0 where the deviation is 0).
 
     Fitting takes one distributed pass for the column statistics; means are
-    not subtracted.
+    not subtracted. Without rows there is nothing to scale and the result is empty.
     """
+    if df.isEmpty():
+        return df.withColumn(out, F.col(col))
     model = StandardScaler(inputCol=col, outputCol=out, withMean=False, withStd=True).fit(df)
     return model.transform(df)
 
@@ -110,8 +112,10 @@ def cluster_summary(
     )
 
 
-def silhouette(assigned: DataFrame, col: str = "features", pred: str = "prediction") -> float:
-    """Mean squared-Euclidean silhouette of clustered rows (distributed evaluator)."""
+def silhouette(assigned: DataFrame, col: str = "features", pred: str = "prediction") -> float | None:
+    """Mean squared-Euclidean silhouette of clustered rows; null for fewer than two clusters, where it is undefined."""
+    if assigned.select(pred).distinct().count() < 2:
+        return None
     evaluator = ClusteringEvaluator(featuresCol=col, predictionCol=pred, distanceMeasure="squaredEuclidean")
     return float(evaluator.evaluate(assigned))
 

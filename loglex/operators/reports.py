@@ -108,7 +108,7 @@ def unique_host_count(logs: DataFrame) -> DataFrame:
     return logs.agg(F.count_distinct("host").alias("count"))
 
 
-def approx_unique_hosts(logs: DataFrame, rsd: float = 0.05) -> DataFrame:
+def approx_unique_hosts(logs: DataFrame, rsd: float = 0.02) -> DataFrame:
     """One row ``approx_hosts``: HyperLogLog++ estimate of distinct hosts.
 
     Each task keeps a fixed-size sketch, so memory does not grow with the
@@ -117,7 +117,7 @@ def approx_unique_hosts(logs: DataFrame, rsd: float = 0.05) -> DataFrame:
     return logs.agg(F.approx_count_distinct("host", rsd).alias("approx_hosts"))
 
 
-def approx_daily_unique_hosts(logs: DataFrame, rsd: float = 0.05) -> DataFrame:
+def approx_daily_unique_hosts(logs: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per day of month, estimated distinct hosts ``approx_hosts``; sorted by day."""
     return _day(logs).groupBy("day").agg(F.approx_count_distinct("host", rsd).alias("approx_hosts")).orderBy("day")
 
@@ -125,13 +125,13 @@ def approx_daily_unique_hosts(logs: DataFrame, rsd: float = 0.05) -> DataFrame:
 def top_bytes_endpoints(logs: DataFrame, n: int = 20) -> DataFrame:
     """Endpoints that served the most bytes: ``endpoint, bytes, requests``; ties by ascending endpoint.
 
-    A missing size counts as 0, as everywhere in the clean log. The sums are
-    partial per task before the shuffle, and only a bounded heap of ``n``
+    A missing size counts as 0, as everywhere in the clean log. Sums are
+    decimals, which damaged sizes near 2^63 can't overflow. They are partial per task before the shuffle, and only a bounded heap of ``n``
     rows per task reaches the final merge.
     """
     return (
         logs.groupBy("endpoint")
-        .agg(F.sum("content_size").alias("bytes"), F.count(F.lit(1)).alias("requests"))
+        .agg(F.sum(F.col("content_size").cast("decimal(38,0)")).alias("bytes"), F.count(F.lit(1)).alias("requests"))
         .orderBy(F.desc("bytes"), F.asc("endpoint"))
         .limit(n)
     )
@@ -185,7 +185,7 @@ def daily_requests_per_host(logs: DataFrame, grain: str = "day") -> DataFrame:
     )
 
 
-def approx_daily_requests_by_date(logs: DataFrame, rsd: float = 0.05) -> DataFrame:
+def approx_daily_requests_by_date(logs: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per calendar date: exact ``total_reqs``, estimated ``approx_hosts`` and ``avg_reqs`` = their ratio.
 
     The exact distinct count of ``daily_requests_per_host`` groups by (date,

@@ -72,11 +72,14 @@ def word_counts(
 
 
 def merge_word_counts(*counts: DataFrame) -> DataFrame:
-    """Sum partial ``word, count`` tables by word; rows with a null count are ignored."""
+    """Sum partial ``word, count`` tables by word; rows with a null count are ignored.
+
+    A word whose sum leaves 64 bits gets a null count; the other words are unaffected.
+    """
     union = counts[0].select("word", "count")
     for c in counts[1:]:
         union = union.unionByName(c.select("word", "count"))
-    return union.where(F.col("count").isNotNull()).groupBy("word").agg(F.sum("count").alias("count"))
+    return union.where(F.col("count").isNotNull()).groupBy("word").agg(F.try_sum("count").alias("count"))
 
 
 def top_words(lines: DataFrame, stop: DataFrame, n: int = 10, col: str = "value") -> DataFrame:
@@ -121,3 +124,19 @@ def top_words_per_group(
 def top_words_from_counts(counts: DataFrame, n: int = 100) -> DataFrame:
     """Rank a (stored and read back) count table: merge by word, then the top-N order of :func:`top_long_words`."""
     return rank_counts(merge_word_counts(counts), "word", n, key_ascending=False)
+
+
+def top_phrases(lines: DataFrame, stop: DataFrame, n: int = 100, col: str = "value") -> DataFrame:
+    """The ``n`` most frequent pairs of neighbouring clean words, ``first_word, second_word, count``.
+
+    Words are neighbours before stop words go, and neither may be one. Ties
+    are ordered by the words.
+    """
+    tokens = F.filter(split_tokens(col, "clean"), lambda t: t != "")
+    pair = lambda word, i: F.struct(word.alias("first_word"), F.get("_words", i + 1).alias("second_word"))
+    pairs = lines.select(tokens.alias("_words")).select(F.explode(F.transform("_words", pair)).alias("p"))
+    rows = pairs.select("p.*").where(F.col("second_word").isNotNull())
+    for word in ("first_word", "second_word"):
+        rows = remove_stop_words(rows, stop, word)
+    counts = rows.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("count"))
+    return counts.orderBy(F.desc("count"), "first_word", "second_word").limit(n)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loglex.functions.logfields import LENIENT_FIELDS, clf_wall_clock, iso_weekday
 from loglex.functions.numeric import ratio
-from loglex.operators import arrival, parse, quality, reports
+from loglex.operators import arrival, parse, quality, reports, visits
 from loglex.operators.ranking import rank_counts
 from loglex.operators.sampling import keyed_sample
 from loglex.plans.tables import load
@@ -66,9 +66,11 @@ def late_line_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per log file, lines that arrive earlier in time than lines before them, and by how much.
 
     Times are compared in UTC, so lines written under different offsets
-    order correctly.
+    order correctly. The parsed times are stored once, since the profile reads them twice.
     """
-    return arrival.late_line_profile(_timed_lines(spark, tables, utc=True))
+    path = fresh_path(spark, "line-times")
+    _timed_lines(spark, tables, utc=True).select("log_file", "line_no", "time").write.parquet(path)
+    return arrival.late_line_profile(spark.read.parquet(path))
 
 
 # ---- audits ------------------------------------------------------------------
@@ -323,6 +325,14 @@ def daily_status_classes(spark, tables):
     return reports.daily_status_classes(clean_log(spark, tables))
 
 
+def visitor_sessions(spark, tables):
+    return visits.visitor_sessions(clean_log(spark, tables))
+
+
+def host_retention(spark, tables):
+    return visits.host_retention(clean_log(spark, tables))
+
+
 def request_calendar_parts(spark, tables):
     return reports.request_calendar_parts(clean_log(spark, tables))
 
@@ -388,7 +398,7 @@ def shared_aggregate(logs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.count_if(status != 200).alias("non_ok"),
         F.count_if(status == 404).alias("not_found"),
-        F.sum(c).alias("bytes"),
+        F.sum(c.cast("decimal(38,0)")).alias("bytes"),
         F.min(c).alias("min_"),
         F.max(c).alias("max_"),
         F.avg(c).alias("mean_"),
@@ -415,6 +425,11 @@ def daily_aggregate(logs: DataFrame) -> DataFrame:
     )
 
 
+def date_aggregate(logs: DataFrame) -> DataFrame:
+    """Per calendar date of timed requests: requests, distinct hosts and requests per host."""
+    return reports.daily_requests_per_host(logs, "date")
+
+
 def _grouping(shared: DataFrame, name: str) -> DataFrame:
     return shared.where(F.col("gid") == _grouping_id(GROUPINGS[name]))
 
@@ -422,18 +437,18 @@ def _grouping(shared: DataFrame, name: str) -> DataFrame:
 def analysis_reports(logs: DataFrame, store=None) -> DataFrame:
     """Every report of the batch analysis in one long table ``report, key, value``.
 
-    All reports are read off two aggregates, :func:`shared_aggregate` and
-    :func:`daily_aggregate`. ``store(name, df) -> DataFrame`` should write
+    All reports are read off :func:`shared_aggregate`, :func:`daily_aggregate`
+    and :func:`date_aggregate`. ``store(name, df) -> DataFrame`` should write
     each aggregate and return the stored copy: then the clean log is scanned
-    twice in all and the reports read the small stored tables. Without
+    three times in all and the reports read the small stored tables. Without
     ``store`` the plan stays lazy, and Catalyst prunes each report's copy of
     the aggregates separately, so each report scans the log again. Either
     way the rows equal those of the separate report functions in
     :mod:`loglex.operators.reports`.
     """
-    shared, by_day = shared_aggregate(logs), daily_aggregate(logs)
+    shared, by_day, by_date = shared_aggregate(logs), daily_aggregate(logs), date_aggregate(logs)
     if store is not None:
-        shared, by_day = store("shared", shared), store("daily", by_day)
+        shared, by_day, by_date = store("shared", shared), store("daily", by_day), store("dates", by_date)
     by_endpoint = _grouping(shared, "by_endpoint")
     by_host = _grouping(shared, "by_host")
     by_status = _grouping(shared, "by_status").select("status", F.col("requests").alias("count"))
@@ -465,6 +480,11 @@ def analysis_reports(logs: DataFrame, store=None) -> DataFrame:
             "top_bytes_endpoints", ["endpoint"], "bytes",
         ),
         _long(by_host.agg(F.count("host").alias("count")), "unique_host_count", [], "count"),
+        _long(by_status.select("status", F.ln("count").alias("log")), "status_log_frequency", ["status"], "log"),
+        _long(by_day, "daily_requests", ["day"], "total_reqs"),
+        _long(by_date, "daily_requests_by_date", ["date"], "total_reqs"),
+        _long(by_date, "daily_unique_hosts_by_date", ["date"], "total_hosts"),
+        _long(weekday_counts, "weekday_endpoint_counts", ["day_of_week", "endpoint"], "count"),
         _long(by_day.select("day", F.col("total_hosts").alias("count")), "daily_unique_hosts", ["day"], "count"),
         _long(
             by_day.select("day", ratio("total_reqs", "total_hosts").alias("avg_reqs")),

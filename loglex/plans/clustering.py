@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from loglex.functions.numeric import ip_number
 from loglex.operators import clustering as cl
 from loglex.operators.sampling import sample_rows
+from loglex.plans.access import clean_log
 from loglex.plans.tables import load
+from loglex.sources.files import read_log_csv, write_log_csv
+from loglex.workspace import fresh_path
 
 SCALED = tuple(f"scaled_{n}" for n in cl.FEATURES)
 
@@ -82,32 +85,55 @@ def _quality_row(spark, name: str, model, data: DataFrame) -> DataFrame:
     return spark.createDataFrame([(name, score, wssse)], "model string, silhouette double, wssse double")
 
 
+FITS = {
+    "kmeans": lambda data: cl.fit_kmeans(data, 3, 123),
+    "bisecting_kmeans": lambda data: cl.fit_bisecting_kmeans(data, 3, 1),
+}
+QUALITY = "model string, silhouette double, wssse double"
+CENTRES = "cluster int, center_ip_num double, center_response_code double, center_content_size double, size bigint"
+
+
+def quality_of(data: DataFrame) -> DataFrame:
+    """Silhouette and within-cluster sum of squares of both clusterings of ``data``; no rows without data."""
+    spark = data.sparkSession
+    out = spark.createDataFrame([], QUALITY)
+    if not data.isEmpty():
+        for name, fit in FITS.items():
+            out = out.unionByName(_quality_row(spark, name, fit(data), data))
+    return out
+
+
 def cluster_quality(spark, tables):
     """Silhouette and within-cluster sum of squares of both fitted clusterings."""
     data = fit_input(spark, tables)
-    return _quality_row(spark, "kmeans", cl.fit_kmeans(data, 3, 123), data).unionByName(
-        _quality_row(spark, "bisecting_kmeans", cl.fit_bisecting_kmeans(data, 3, 1), data)
-    )
+    try:
+        return quality_of(data)
+    finally:
+        data.unpersist()
+
+
+def clusterings_of(data: DataFrame) -> DataFrame:
+    """Centres, sizes and scores of both clusterings of ``data``; no rows without data."""
+    spark = data.sparkSession
+    out = spark.createDataFrame([], f"model string, {CENTRES}, silhouette double, wssse double")
+    if not data.isEmpty():
+        for name, fit in FITS.items():
+            model = fit(data)
+            summary = cl.cluster_summary(cl.assign_clusters(model, data)).withColumn("model", F.lit(name))
+            out = out.unionByName(summary.join(F.broadcast(_quality_row(spark, name, model, data)), "model"))
+    return out
 
 
 def request_clustering_run(spark, tables):
-    """The whole run on a 1% seeded sample: features, scaling, both fits, centres and scores.
-
-    Spark's estimators need at least two distinct points; a sample with
-    fewer forms a single cluster (its mean), with no silhouette.
-    """
-    data = fit_input(spark, tables, sample=True)
-    distinct_points = data.select(*cl.FEATURES).distinct().count()
-    fits = (("kmeans", lambda k: cl.fit_kmeans(data, k, 123)), ("bisecting_kmeans", lambda k: cl.fit_bisecting_kmeans(data, k, 1)))
-    out = None
-    for name, fit in fits:
-        if distinct_points >= 2:
-            model = fit(min(3, distinct_points))
-            summary = cl.cluster_summary(cl.assign_clusters(model, data))
-            scores = _quality_row(spark, name, model, data)
-        else:
-            summary = cl.cluster_summary(data.withColumn("prediction", F.lit(0)))
-            scores = spark.createDataFrame([(name, None, 0.0)], "model string, silhouette double, wssse double")
-        part = summary.withColumn("model", F.lit(name)).join(F.broadcast(scores), "model")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """The whole run on a 1% seeded sample: features, scaling, both fits, centres and scores."""
+    return clusterings_of(fit_input(spark, tables, sample=True))
+
+
+def cluster_csv_export(spark, tables):
+    """Export the clean access log as CSV, read it back and cluster all its requests into three groups."""
+    path = fresh_path(spark, "clean-log-csv")
+    write_log_csv(clean_log(spark, tables).withColumnRenamed("status", "response_code"), path)
+    data = scaled_vectors(cl.request_features(read_log_csv(spark, path))).persist(StorageLevel.MEMORY_AND_DISK)
+    if data.isEmpty():
+        return spark.createDataFrame([], CENTRES)
+    return cl.cluster_summary(cl.assign_clusters(FITS["kmeans"](data), data))

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglex.sources.files import spread_thin_input
-
 
 def table_path(tables: str, name: str) -> str:
     """Path of table ``name`` inside the folder ``tables``."""
@@ -18,8 +16,15 @@ def load(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def load_for_parsing(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read table ``name`` for CPU-heavy per-row work, spread over the cluster if thinly split."""
-    return spread_thin_input(load(spark, tables, name))
+    """Read table ``name`` for CPU-heavy per-row work.
+
+    A table written as one row group is read by one task. The caller can
+    have its rows dealt to ``spark.loglex.parsingPartitions`` partitions,
+    one shuffle of the raw rows; without the setting they stay where they are.
+    """
+    table = load(spark, tables, name)
+    partitions = spark.conf.get("spark.loglex.parsingPartitions", None)
+    return table.repartition(int(partitions)) if partitions else table
 
 
 def table_glob(tables: str, name: str) -> str:

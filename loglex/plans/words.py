@@ -116,6 +116,7 @@ def ranked_long_words_with_counts(lines: DataFrame, stop: DataFrame, output: str
 
     Returns ``(input_records, output_records)``: lines read and rows written,
     both measured with ``observe`` during the one job that writes the result.
+    Tasks that run again after a lost executor count their lines again.
     """
     seen_in, seen_out = Observation("input_records"), Observation("output_records")
     counted = lines.observe(seen_in, F.count(F.lit(1)).alias("n"))
@@ -130,3 +131,8 @@ def word_job_counts(spark, tables):
         corpus(spark, tables), stop_list(spark, tables, "raw"), fresh_path(spark, "top_long_words")
     )
     return spark.createDataFrame([(n_in, n_out)], "input_records bigint, output_records bigint")
+
+
+def top_phrases(spark, tables):
+    """The hundred most frequent two-word phrases of the text collection."""
+    return words.top_phrases(corpus(spark, tables), stop_list(spark, tables, "raw"), 100)

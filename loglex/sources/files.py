@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,47 +20,43 @@ def read_text(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     return spark.read.text(_paths(paths))
 
 
-def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a thinly split input over the cluster before CPU-heavy work.
-
-    A gzip file, or a Parquet file written as one row group, is read by a
-    single task, so a regex parse or tokenizer after it would run on one core
-    however large the cluster. When the scan yields fewer partitions than
-    ``min_partitions`` (default: the cluster's default parallelism), the rows
-    are redistributed round-robin, one shuffle of the raw rows. A well-split
-    input is returned unchanged and is never shuffled. Filters and column
-    pruning still reach the scan through the repartition.
+def read_gzip_logs(spark: SparkSession, folder: str, glob: str = "*.gz") -> DataFrame:
+    """All matching gzip log files of a folder: ``log_file, line_no, value``.
+
+    ``log_file`` is the file's name, or the value of a ``log_file=...``
+    subfolder that holds it. ``line_no`` counts the file's lines from 1,
+    empty ones included; a line ends at LF, CR or CRLF. A gzip file can't be
+    split, so one task reads all of it and row ids rise in file order; the
+    first id of each file, from a pass that keeps one row per file, turns
+    them into line numbers. Many moderate files spread best.
     """
-    try:
-        want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        have = df.rdd.getNumPartitions()
-    except PySparkNotImplementedError:
-        # Spark Connect sessions expose neither; leave the plan as it is.
-        return df
-    if have >= want:
-        return df
-    return df.repartition(want)
+    lines = spark.read.option("pathGlobFilter", glob).text(folder)
+    if "log_file" not in lines.columns:
+        lines = lines.withColumn("log_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+    lines = lines.select(F.col("log_file").cast("string"), "value", F.monotonically_increasing_id().alias("_row"))
+    firsts = lines.groupBy("log_file").agg(F.min("_row").alias("_first"))
+    return lines.join(firsts, "log_file").select("log_file", (F.col("_row") - F.col("_first") + 1).alias("line_no"), "value")
 
 
-def read_gzip_logs(spark: SparkSession, folder: str, glob: str = "*.gz") -> DataFrame:
-    """All matching (gzip) log files of a folder as one ``value string`` table.
+def write_gzip_logs(lines: DataFrame, folder: str) -> None:
+    """Write ``log_file, line_no, value`` as one gzip text file per log, in line order.
 
-    ``log_file`` holds the file name of each line. A gzip file cannot be
-    split, so each file is one task; pass the result to
-    :func:`spread_thin_input` before tokenizing when there are few files.
-    Log parsing gains little from spreading, because its filters are pushed
-    back into the reading task.
+    Each file lies in a subfolder ``log_file=<name>`` of the new ``folder``;
+    a null line becomes an empty one.
     """
-    return (
-        spark.read.option("pathGlobFilter", glob)
-        .text(folder)
-        .withColumn("log_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
-    )
+    ordered = lines.repartition("log_file").sortWithinPartitions("log_file", "line_no")
+    text = ordered.select("log_file", F.coalesce("value", F.lit("")).alias("value"))
+    text.write.partitionBy("log_file").option("compression", "gzip").text(folder)
+
+
+def write_log_csv(logs: DataFrame, path: str) -> None:
+    """Export rows as CSV with a header to a new folder; quotes inside fields are doubled."""
+    logs.write.option("header", True).option("escape", '"').csv(path)
 
 
 def read_log_csv(spark: SparkSession, path: str | Iterable[str]) -> DataFrame:
     """A request export in CSV with a header; every column stays a string."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(_paths(path))
+    return spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(_paths(path))
 
 
 def read_parquet(spark: SparkSession, path: str | Iterable[str]) -> DataFrame:

@@ -60,11 +60,11 @@ def publish_lines_to_files(
         F.lit(0).alias("timestamp_type"),
     )
     msgs.write.mode("append").parquet(target)
-    top = spark.read.parquet(target).agg(F.max("offset")).first()[0]
+    after = _next_offsets(spark.read.parquet(target))
     markers = spark.range(num_partitions).select(
         F.lit(topic).alias("topic"),
         F.col("id").cast("int").alias("partition"),
-        (F.lit(top + 1) + F.col("id")).alias("offset"),
+        (F.lit(after) + F.col("id")).alias("offset"),
         F.lit(None).cast("binary").alias("key"),
         F.lit(END_MARKER).cast("binary").alias("value"),
         F.current_timestamp().alias("timestamp"),

@@ -125,7 +125,8 @@ def running_response_codes(messages: DataFrame, path: str, checkpoint: str, avai
     counts = parsed_messages(messages, ("response_code",)).groupBy("response_code").count()
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        # at most about a thousand codes change, so one file holds them
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("append").parquet(path)
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

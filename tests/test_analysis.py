@@ -30,6 +30,11 @@ def standalone(logs):
         long(r.unique_host_count(logs), "unique_host_count", [], "count"),
         long(r.daily_unique_hosts(logs), "daily_unique_hosts", ["day"], "count"),
         long(r.daily_requests_per_host(logs), "daily_avg_reqs_per_host", ["day"], "avg_reqs"),
+        long(r.status_log_frequency(logs), "status_log_frequency", ["status"], r.status_log_frequency(logs).columns[-1]),
+        long(r.daily_requests(logs), "daily_requests", ["day"], r.daily_requests(logs).columns[-1]),
+        long(r.daily_requests_per_host(logs, "date"), "daily_requests_by_date", ["date"], "total_reqs"),
+        long(r.daily_requests_per_host(logs, "date"), "daily_unique_hosts_by_date", ["date"], "total_hosts"),
+        long(r.weekday_endpoint_counts(logs), "weekday_endpoint_counts", ["day_of_week", "endpoint"], "count"),
         long(r.not_found_total(logs), "not_found_total", [], "count"),
         long(r.top_not_found_endpoints(logs), "top_not_found_endpoints", ["endpoint"], "count"),
         long(r.top_not_found_hosts(logs), "top_not_found_hosts", ["host"], "count"),

@@ -1,14 +1,16 @@
 """Estimates and samples against exact brute-force counts on the sf0.01 tables."""
 
+import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from loglex.operators import words as w
 from loglex.plans import access, clustering, words
 
-# Relative standard error is 5%; allow four of them.
-TOL = 0.2
+# What users of the estimates are promised.
+TOL = 0.15
 
 
 def close(est, exact):
@@ -21,9 +23,11 @@ def test_approx_unique_hosts(spark, sf001):
     assert close(est, exact), (est, exact)
 
 
-def test_approx_daily_unique_hosts(spark, sf001):
-    est = {r.day: r.approx_hosts for r in access.approx_daily_unique_hosts(spark, sf001).collect()}
-    exact = {r.day: r["count"] for r in access.daily_unique_hosts(spark, sf001).collect()}
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_approx_daily_unique_hosts(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    est = {r.day: r.approx_hosts for r in access.approx_daily_unique_hosts(spark, tables).collect()}
+    exact = {r.day: r["count"] for r in access.daily_unique_hosts(spark, tables).collect()}
     assert est.keys() == exact.keys()
     assert all(close(est[d], exact[d]) for d in exact), [(d, est[d], exact[d]) for d in exact]
 
@@ -35,8 +39,10 @@ def test_approx_daily_requests_by_date(spark, sf001):
     assert {r.date for r in got} == exact.keys()
     for r in got:
         assert r.total_reqs == exact[r.date].total_reqs
-        assert close(r.approx_hosts, exact[r.date].total_hosts), (r.date, r.approx_hosts, exact[r.date].total_hosts)
         assert r.avg_reqs == r.total_reqs / r.approx_hosts
+    # of a thousand small days, a few may miss
+    missed = [r.date for r in got if not close(r.approx_hosts, exact[r.date].total_hosts)]
+    assert len(missed) <= 0.01 * len(got), missed
 
 
 def test_approx_distinct_words(spark, sf001):

@@ -1,5 +1,7 @@
-"""Readers: spreading thin inputs, stop-word files and stored word counts (made-up rows)."""
+"""Readers: gzip logs, CSV exports, stop-word files and stored word counts (made-up rows)."""
 
+import gzip
+import os
 from collections import Counter
 
 import pytest
@@ -8,23 +10,37 @@ from pyspark.errors import AnalysisException
 from loglex.sources.files import (
     format_word_counts,
     parse_word_counts,
+    read_gzip_logs,
+    read_log_csv,
     read_word_counts,
-    spread_thin_input,
     stop_word_table,
+    write_gzip_logs,
+    write_log_csv,
     write_word_counts,
 )
 
 
-def test_thin_input_is_spread_and_rows_are_kept(spark):
-    thin = spark.range(0, 1000, 1, numPartitions=1)
-    spread = spread_thin_input(thin, 4)
-    assert spread.rdd.getNumPartitions() == 4
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+def test_gzip_logs_keep_names_lines_and_order(spark, scratch):
+    lines = [("a.log.gz", 1, "one"), ("a.log.gz", 2, None), ("a.log.gz", 3, "three"), ("b.log.gz", 1, "x"), ("b.log.gz", 2, "")]
+    folder = os.path.join(scratch, "logs")
+    write_gzip_logs(spark.createDataFrame(lines, "log_file string, line_no bigint, value string").repartition(3), folder)
+    assert sorted(tuple(r) for r in read_gzip_logs(spark, folder).collect()) == [(f, n, v or "") for f, n, v in lines]
 
 
-def test_well_split_input_is_not_shuffled(spark):
-    wide = spark.range(0, 1000, 1, numPartitions=8)
-    assert spread_thin_input(wide, 4) is wide
+def test_plain_gzip_files_are_named_by_file(spark, scratch):
+    for name, text in (("x.gz", "1\r\n2\n\n4\n"), ("y.gz", "only")):
+        with gzip.open(os.path.join(scratch, name), "wb") as f:
+            f.write(text.encode())
+    got = sorted(tuple(r) for r in read_gzip_logs(spark, scratch).collect())
+    assert got == [("x.gz", 1, "1"), ("x.gz", 2, "2"), ("x.gz", 3, ""), ("x.gz", 4, "4"), ("y.gz", 1, "only")]
+
+
+def test_csv_export_round_trip(spark, scratch):
+    rows = [("h", '/a,"b"\\', "200"), ("", "/x", "404"), ("i", '"', "500")]
+    path = os.path.join(scratch, "csv")
+    write_log_csv(spark.createDataFrame(rows, "host string, endpoint string, response_code string"), path)
+    back = [(r.host or "", r.endpoint, r.response_code) for r in read_log_csv(spark, path).collect()]
+    assert sorted(back) == sorted(rows)
 
 
 def test_stop_word_profiles(spark):
