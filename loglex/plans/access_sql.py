@@ -194,7 +194,7 @@ WITH r AS (SELECT regexp_extract(value, '{REFERRER_RE}', 1) AS referrer FROM acc
 SELECT referrer, count(*) AS count FROM r WHERE referrer NOT IN ('', '-')
 GROUP BY referrer ORDER BY count DESC, referrer LIMIT 20"""
 TOP_BYTES_ENDPOINTS = _on_clean("""
-SELECT endpoint, sum(content_size) AS bytes, count(*) AS requests
+SELECT endpoint, CAST(sum(content_size) AS DECIMAL(38, 0)) AS bytes, count(*) AS requests
 FROM clean GROUP BY endpoint ORDER BY bytes DESC, endpoint LIMIT 20""")
 DAILY_STATUS_CLASSES = _on_clean("""
 SELECT CAST(time AS DATE) AS date, count(*) AS requests,
