@@ -12,8 +12,14 @@ SEED = 17
 
 
 def word_tokens(text: Column) -> Column:
-    """Number of white-space separated words; 0 for null."""
-    return F.coalesce(F.size(F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")), F.lit(0)).cast("bigint")
+    """Number of white-space separated words; 0 for null.
+
+    Each word shrinks to one character and the rest is counted, which takes a
+    fraction of the time and memory of a list of all words.
+    """
+    inner = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+    marks = F.regexp_replace(inner, r"[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+", "x")
+    return F.coalesce(F.char_length(marks), F.lit(0)).cast("bigint")
 
 
 def _flattened(totals: DataFrame, exponent: float) -> DataFrame:

@@ -68,8 +68,9 @@ def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
 def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Uses of every document in a mix that repeats no source over twice as often as another."""
     docs = read_table(spark, tables, "documents")
-    counted = docs.select("doc_id", "source", word_tokens(F.col("text")).alias("n_tokens"))
-    return mix_sources(counted, "source", "doc_id", F.col("n_tokens"), max_repeats=2.0)
+    path = fresh_path(spark, "word-counts")
+    docs.select("doc_id", "source", word_tokens(F.col("text")).alias("n_tokens")).write.parquet(path)
+    return mix_sources(spark.read.parquet(path), "source", "doc_id", F.col("n_tokens"), max_repeats=2.0)
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -87,3 +87,10 @@ def test_mixing_odd_documents(odd_docs, no_docs):
     rows = mix_sources(odd_docs, "source", "doc_id", word_tokens(F.col("text"))).collect()
     assert {r.doc_id for r in rows} == set(range(12))
     assert mix_sources(no_docs, "source", "doc_id", word_tokens(F.col("text"))).collect() == []
+
+
+def test_word_tokens_equal_a_plain_split(spark):
+    texts = [None, "", " ", "\n\t ", "one", " one", "one ", "\r\n a  b\x0bc\x0c", "a\u00a0b \u2003 c", "x " * 100_000, "y" * 300_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = {r["id"]: r["n"] for r in rows.select("id", word_tokens(F.col("text")).alias("n")).collect()}
+    assert got == {i: len((t or "").encode().split()) for i, t in enumerate(texts)}
