@@ -60,8 +60,8 @@ class WordEncoder:
             ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
         return pack(f"<{len(ids)}H", *ids)
 
-    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of a batch in a row, and where each text's ids start, with the end last."""
+    def look_up(self, texts: pa.StringArray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Ids of a batch's distinct chunks, the number of each chunk in turn, and where each text's chunks start."""
         spaced = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
         # no token holds a letter and a mark after it either, so words need not be learnt with each mark
         spaced = pc.replace_substring_regex(spaced, r"(\pL)([.,;:!?])", r"\1 \2")
@@ -75,18 +75,28 @@ class WordEncoder:
             if ids is None:
                 ids = known[chunk] = self.chunk_ids(chunk)
             found.append(ids)
+        offsets = lists.offsets.to_numpy().astype(np.int64)
+        return found, chunks.indices.to_numpy(zero_copy_only=False), offsets - offsets[0]
+
+    def count(self, texts: pa.StringArray) -> np.ndarray:
+        """Number of ids of each text."""
+        found, codes, starts = self.look_up(texts)
+        own = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 2
+        return np.diff(np.concatenate([[0], np.cumsum(own[codes])])[starts])
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of a batch in a row, and where each text's ids start, with the end last."""
+        found, codes, starts = self.look_up(texts)
         own = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 2
         pool = np.frombuffer(b"".join(found), dtype="<u2")
-        codes = chunks.indices.to_numpy(zero_copy_only=False)
         lengths = own[codes]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         at = np.repeat((np.cumsum(own) - own)[codes] - ends[:-1], lengths)
         at += np.arange(ends[-1])
-        offsets = lists.offsets.to_numpy().astype(np.int64)
-        return pool[at], ends[offsets - offsets[0]]
+        return pool[at], ends[starts]
 
 
 def token_counter(vocabulary: str) -> Callable[[pa.StringArray], tuple[np.ndarray]]:
     """A function from texts to their numbers of tokens."""
     encoder = WordEncoder(vocabulary)
-    return lambda texts: (np.diff(encoder.encode(texts)[1]),)
+    return lambda texts: (encoder.count(texts),)

@@ -114,6 +114,7 @@ def test_words_encode_like_whole_texts():
     for i, text in enumerate(texts, 1):
         assert ids[starts[i] : starts[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
     assert starts[1] == 0 and starts[-1] == starts[-2] == len(ids)
+    assert encoder.count(pa.array([None, *texts, ""])).tolist() == np.diff(starts).tolist()
 
 
 def test_wavelet_matrix():
