@@ -80,10 +80,12 @@ def frequent_lines(
     """Lines (``_host``, ``hash``) found in over ``max_share`` of a host's documents, and over ``min_documents``.
 
     Lines are compared in lower case with single spaces. Exact copies of a
-    document count once, so copying a document does not make its lines
-    boilerplate. A null host is a host of its own.
+    document count once, among those with the line and among all of the host,
+    so copying a document neither makes its lines boilerplate nor hides those
+    of others. A null host is a host of its own.
     """
-    documents = df.groupBy(F.col(host).alias("_of")).agg(F.count(F.lit(1)).alias("_documents"))
+    texts = df.select(F.col(host).alias("_of"), F.xxhash64(text).alias("_copy")).distinct()
+    documents = texts.groupBy("_of").agg(F.count(F.lit(1)).alias("_documents"))
     lines = _line_hashes(df, key, host, text).groupBy("_host", "hash").agg(F.countDistinct("_copy").alias("n"))
     return (
         lines.where(F.col("n") > min_documents)

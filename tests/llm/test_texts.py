@@ -81,6 +81,13 @@ def test_frequent_lines_deplete_documents_but_copies_do_not(spark):
     assert judged.keys() == {*range(30), 200} and [i for i, r in judged.items() if r.depleted] == [200]
 
 
+def test_copies_do_not_hide_frequent_lines(spark):
+    rows = [(i, f"text number {i}" + "\nread our letter" * (i < 20)) for i in range(40)]
+    rows += [(100 + i, "one text stored many times") for i in range(100)]
+    docs = spark.createDataFrame(rows, "id bigint, text string").withColumn("host", F.lit("a"))
+    assert frequent_lines(docs, "id", "host", "text", max_share=0.4).count() == 1
+
+
 def test_toxic_words_are_learned_from_positives_and_unlabelled():
     noise = np.random.default_rng(0)
     plain = lambda: {b"w%d" % i for i in noise.integers(0, 300, 20)}
