@@ -109,7 +109,9 @@ def judge_lines(
 
     A document is depleted when removing its frequent lines leaves fewer than
     ``min_words`` words or less than ``min_left`` of them. Documents without
-    a frequent line get no row. ``key`` is unique.
+    a frequent line get no row. A document is known by ``key``, ``host`` and
+    ``text_hash``, the XXH64 hash of its text: rows that repeat it share one
+    verdict, and different texts under one key or without any get their own.
     """
     spark = df.sparkSession
     path = fresh_path(spark, "frequent-lines")
@@ -119,12 +121,22 @@ def judge_lines(
     hits = _line_hashes(df, key, host, text).join(
         frequent, F.col("_host").eqNullSafe(F.col("_of")) & (F.col("hash") == F.col("_hash"))
     )
-    removed = hits.groupBy(key).agg(F.sum("words").alias("removed_words"))
-    total = df.select(F.col(key).alias("_key"), F.size(_words(F.col(text))).alias("_words"))
+    removed = hits.groupBy(F.col(key).alias("_key"), "_host", "_copy").agg(F.sum("words").alias("_removed"))
+    total = df.groupBy(key, host, F.xxhash64(text).alias("text_hash")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.max(F.size(_words(F.col(text)))).alias("_words")
+    )
+    same = [F.col(a).eqNullSafe(F.col(b)) for a, b in ((key, "_key"), (host, "_host"), ("text_hash", "_copy"))]
     left = F.col("_words") - F.col("removed_words")
-    return removed.join(total, F.col(key) == F.col("_key")).select(
-        key,
-        "removed_words",
-        left.alias("left_words"),
-        ((left < min_words) | (left < min_left * F.col("_words"))).alias("depleted"),
+    return (
+        total.join(removed, same)
+        # every repeated row brought the same lines
+        .withColumn("removed_words", (F.col("_removed") / F.col("_rows")).cast("bigint"))
+        .select(
+            key,
+            host,
+            "text_hash",
+            "removed_words",
+            left.alias("left_words"),
+            ((left < min_words) | (left < min_left * F.col("_words"))).alias("depleted"),
+        )
     )

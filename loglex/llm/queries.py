@@ -85,15 +85,18 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Text measures of every document and whether it survives the removal of frequent lines."""
     docs = read_table(spark, tables, "documents").select("doc_id", "source", "text")
-    measured = text_measures(docs, "text", ["doc_id"]).withColumn(
+    document = ["doc_id", "source", "text_hash"]
+    measured = text_measures(docs.withColumn("text_hash", F.xxhash64("text")), "text", document).withColumn(
         "base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     )
     judged = judge_lines(docs, "doc_id", "source", "text")
     path = fresh_path(spark, "line-verdicts")
-    judged.where("depleted").select(F.col("doc_id").alias("_id")).write.parquet(path)
+    judged.where("depleted").select(*[F.col(c).alias(f"_{c}") for c in document]).write.parquet(path)
     depleted = spark.read.parquet(path).withColumn("_depleted", F.lit(True))
-    return measured.join(depleted, F.col("doc_id") == F.col("_id"), "left").select(
-        *measured.columns, (~F.col("base_failed") & F.col("_depleted").isNull()).alias("kept")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in document]
+    return measured.join(depleted, same, "left").select(
+        *[c for c in measured.columns if c not in ("source", "text_hash")],
+        (~F.col("base_failed") & F.col("_depleted").isNull()).alias("kept"),
     )
 
 

@@ -88,6 +88,19 @@ def test_copies_do_not_hide_frequent_lines(spark):
     assert frequent_lines(docs, "id", "host", "text", max_share=0.4).count() == 1
 
 
+def test_repeated_rows_keep_their_verdicts(spark, scratch):
+    shared = "subscribe to our letter and read it every single week my friend"
+    own = lambda i, n: " ".join(f"w{i}x{k}" for k in range(n))
+    rows = [(i, f"{shared}\n{own(i, 12)}") for i in range(20)]
+    # a row stored twice, two texts under one id, and two without an id
+    rows += [rows[0], (1, shared), (None, shared), (None, own(99, 12))]
+    spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("source", F.lit("a")).write.parquet(
+        f"{scratch}/documents.parquet"
+    )
+    found = Counter((r.doc_id, r.n_words, r.kept) for r in queries.document_quality(spark, scratch).collect())
+    assert found == Counter((i, len(t.split()), t != shared) for i, t in rows)
+
+
 def test_toxic_words_are_learned_from_positives_and_unlabelled():
     noise = np.random.default_rng(0)
     plain = lambda: {b"w%d" % i for i in noise.integers(0, 300, 20)}
