@@ -127,6 +127,20 @@ def test_repeated_passages(spark, scratch, monkeypatch, crowd):
     assert [tuple(r)[1:] for r in got] == list(digest(texts))
 
 
+def test_repeated_rows_and_missing_ids_pass_all_stages(spark):
+    draw = random.Random(4)
+    text = lambda: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(60))
+    rows = [(1, text()), (2, text()), (2, text()), (None, text()), (None, text())]
+    rows += [rows[0], (3, rows[0][1]), rows[3]]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").select(
+        "doc_id", "text", F.lit("en").alias("lang"), F.lit("a").alias("source"), F.lit(1).alias("n_chars")
+    )
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "").persist()
+    assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(rows[:5])
+    assert Counter(r.doc_id for r in corpus_pipeline.packed(spark, docs, "").collect()) == {1: 1, 2: 2, None: 2}
+
+
 def test_pipeline_stages(spark, odd_docs, no_docs, sf0001):
     columns = ["doc_id", "text", "lang", "source", "n_chars"]
     frames = [queries.read_table(spark, sf0001, "documents")]
