@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,13 +18,14 @@ from loglex.llm.wavelet import WaveletMatrix
 END_ID = 1
 SHARD_TOKENS = 1_000_000
 
-SHARD_SCHEMA = "first_key bigint, keys array<bigint>, lengths array<bigint>, n_tokens bigint, planes binary"
+SHARD_SCHEMA = "shard bigint, first_key bigint, keys array<bigint>, lengths array<bigint>, n_tokens bigint, planes binary"
 
 
-def _shard(keys: list[int], ids: list[bytes]) -> pa.RecordBatch:
+def _shard(number: int, keys: list[int | None], ids: list[bytes]) -> pa.RecordBatch:
     lengths = [len(x) // 2 for x in ids]
     matrix = WaveletMatrix.build(np.frombuffer(b"".join(ids), dtype="<u2"))
     row = {
+        "shard": pa.array([number], pa.int64()),
         "first_key": pa.array([keys[0]], pa.int64()),
         "keys": pa.array([keys], pa.list_(pa.int64())),
         "lengths": pa.array([lengths], pa.list_(pa.int64())),
@@ -42,7 +44,8 @@ def write_token_files(
     of its documents in ascending key order and the wavelet matrix of their
     ids. It closes once it holds ``shard_tokens`` ids, so a task needs memory
     for one shard and one document. Shards follow each other in the order of
-    ``first_key``. A null text is empty; ``key`` is a unique integer.
+    ``shard``, a number that no two share. A null text is empty; ``key`` is an
+    integer, and documents without one come first.
     """
     spark = df.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary or read_vocabulary())
@@ -65,6 +68,7 @@ def write_token_files(
     encoded = with_computed(df, text, "_ids binary", encode, [key])
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 33
         keys, ids, held = [], [], 0
         for batch in batches:
             for k, x in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
@@ -72,10 +76,11 @@ def write_token_files(
                 ids.append(x)
                 held += len(x) // 2
                 if held >= shard_tokens:
-                    yield _shard(keys, ids)
+                    yield _shard(number, keys, ids)
+                    number += 1
                     keys, ids, held = [], [], 0
         if keys:
-            yield _shard(keys, ids)
+            yield _shard(number, keys, ids)
 
     ordered = encoded.repartitionById(parts, part.cast("int")).sortWithinPartitions(key)
     ordered.mapInArrow(shards, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
@@ -84,14 +89,14 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per shard in ``path``, with ``start``: the ids in all shards before it.
 
-    Only ``first_key`` and ``n_tokens``, two numbers per shard, are ordered globally.
+    Only ``shard`` and ``n_tokens``, two numbers per shard, are ordered globally.
     """
     shards = spark.read.parquet(path)
-    before = Window.orderBy("first_key").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = shards.select(
-        F.col("first_key").alias("_first"), F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start")
+        F.col("shard").alias("_shard"), F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start")
     )
-    return shards.join(F.broadcast(starts), F.col("first_key") == F.col("_first")).drop("_first")
+    return shards.join(F.broadcast(starts), F.col("shard") == F.col("_shard")).drop("_shard")
 
 
 def document_tokens(spark: SparkSession, path: str, key: str) -> DataFrame:

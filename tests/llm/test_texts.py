@@ -157,3 +157,12 @@ def test_token_files_round_trip(spark, odd_docs, scratch):
         ids = np.array([*tokenizer.encode(doc.text or "", add_special_tokens=False).ids, 1], dtype="<u4")
         assert (r.doc_id, r.start, r.n_tokens, r.ids_crc32) == (doc.doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+
+
+def test_token_files_keep_missing_and_repeated_keys(spark, scratch):
+    path, keys = os.path.join(scratch, "ids"), [None, None, None, 1, 2, 2, 2, 3]
+    docs = spark.createDataFrame([(k, "one two three") for k in keys], "id bigint, text string")
+    write_token_files(docs, "id", "text", path, shard_tokens=1)
+    rows = document_tokens(spark, path, "id").orderBy("start").collect()
+    assert [r.id for r in rows] == keys
+    assert [r.start for r in rows] == [i * rows[0].n_tokens for i in range(len(keys))]
