@@ -44,7 +44,13 @@ def best_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
 
 
 def pack(
-    df: DataFrame, key: str, length: str, max_length: int = 2048, buckets: int = 16, batch_tokens: int = 65536
+    df: DataFrame,
+    key: str,
+    length: str,
+    max_length: int = 2048,
+    buckets: int = 16,
+    batch_tokens: int = 65536,
+    use: str | None = None,
 ) -> DataFrame:
     """Cut sequences to ``max_length``, bucket the pieces by length and fill batches.
 
@@ -53,15 +59,18 @@ def pack(
     ``batch`` and ``batch_row``. A batch holds as many rows of one bucket as
     fit ``batch_tokens`` when padded, one at least. Every token lies in
     exactly one piece. A sequence of length 0 or null has nothing to pack and
-    gets no row. Repeated keys are packed as often as they come.
+    gets no row. Repeated keys are packed as often as they come,
+    side by side unless the column ``use`` tells them apart and so spreads
+    them over the batches.
 
     The driver sees only the histogram of piece lengths, ``max_length`` rows
     at most.
     """
+    place = [key] if use is None else [key, use]
     cuts = F.explode(F.sequence(F.lit(0), F.ceil(F.col(length) / F.lit(max_length)).cast("int") - 1))
     pieces = (
         df.where(F.col(length) > 0)
-        .select(F.col(key), F.col(length).cast("bigint").alias("_length"), cuts.alias("piece"))
+        .select(*place, F.col(length).cast("bigint").alias("_length"), cuts.alias("piece"))
         .withColumn("start", F.col("piece").cast("bigint") * max_length)
         .withColumn("piece_length", F.least(F.col("_length") - F.col("start"), F.lit(max_length)).cast("int"))
         .drop("_length")
@@ -70,11 +79,11 @@ def pack(
     ends = best_boundaries(histogram, buckets) or [max_length]
     bucket = F.array_min(F.filter(F.lit(ends), lambda end: end >= F.col("piece_length")))
     numbered = number_within(
-        pieces.withColumn("bucket_length", bucket), "bucket_length", F.struct(key, "piece"), "_slot"
+        pieces.withColumn("bucket_length", bucket), "bucket_length", F.struct(*place, "piece"), "_slot"
     )
     rows = F.greatest(F.floor(F.lit(batch_tokens) / F.col("bucket_length")), F.lit(1))
     return (
         numbered.withColumn("batch", F.floor(F.col("_slot") / rows))
         .withColumn("batch_row", (F.col("_slot") % rows).cast("int"))
-        .drop("_slot")
+        .drop("_slot", *place[1:])
     )

@@ -68,6 +68,13 @@ def test_packing_keeps_every_token_once(spark):
     assert pack(docs.limit(0), "id", "n").collect() == []
 
 
+def test_uses_of_a_document_are_spread_over_batches(spark):
+    docs = spark.range(1000).select("id", F.lit(10).alias("n"), F.explode(F.array(F.lit(1), F.lit(2))).alias("pass"))
+    rows = pack(docs, "id", "n", batch_tokens=1000, use="pass").collect()
+    together = Counter((r.id, r.batch) for r in rows)
+    assert len(rows) == 2000 and sum(n == 2 for n in together.values()) < 200
+
+
 def test_mix_meets_weights_and_drops_nothing(spark):
     docs = spark.range(20_000).select("id", F.when(F.col("id") < 16_000, "big").when(F.col("id") < 19_000, "mid").alias("s"))
     rows = mix_sources(docs, "s", "id", F.lit(10).cast("bigint"), max_repeats=2.0).collect()
