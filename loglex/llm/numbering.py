@@ -1,10 +1,14 @@
-"""Gapless row numbers inside groups of any size."""
+"""Gapless row numbers inside groups of any size, and over whole tables in order."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglex.workspace import fresh_path
+
 SLICES = 4096
 
 
@@ -37,3 +41,27 @@ def number_within(df: DataFrame, group: str, key: Column, name: str, slices: int
         .withColumn(name, F.col("_before") + F.col("_inside"))
         .drop("_slice", "_inside", "_group", "_at", "_before")
     )
+
+
+def number_in_order(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name``: 0, 1, 2, ... without gaps over all rows in the given order.
+
+    Spark's range-partitioned sort puts the rows in order. They are stored with
+    row ids that rise with it, so one count per partition turns ids into
+    numbers. That table has one row per partition and is broadcast.
+    """
+    path = fresh_path(df.sparkSession, "in-order")
+    df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("_part", F.shiftright("_id", 33))
+    before = Window.orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        rows.groupBy(F.col("_part").alias("_of"))
+        .count()
+        .select("_of", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    )
+    inside = F.col("_id") - F.shiftleft("_part", 33)
+    return (
+        rows.join(F.broadcast(starts), F.col("_part") == F.col("_of"))
+        .withColumn(name, F.col("_before") + inside)
+        .drop("_id", "_part", "_of", "_before")
+    )

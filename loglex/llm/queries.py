@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglex.llm.batches import with_computed
+from loglex.llm.importance import resample
 from loglex.llm.language import fit_languages, identify_languages
+from loglex.llm.licenses import NOT_WORD, PHRASES, license_spans
 from loglex.llm.line_quality import judge_lines, text_measures
 from loglex.llm.mixing import mix_sources, word_tokens
 from loglex.llm.nearest import nearest_vectors
@@ -148,3 +150,39 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     found = with_repeats(docs, "doc_id", "text").withColumn("_pair", F.struct("text", "repeats"))
     schema = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     return with_computed(found, "_pair", schema, lambda: digest, ["doc_id"])
+
+
+def draw_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble those of the benchmark items."""
+    docs, benchmark = (read_table(spark, tables, t) for t in ("documents", "benchmark"))
+    return resample(docs, benchmark, "doc_id", "text", percent=10, min_words=20, seed=2024)
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """Licences that every document names or whose notice it holds, and where the first and last name stand."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text").withColumn("_copy", F.xxhash64("text"))
+    named = F.col("template").isin(list(PHRASES))
+    labels = lambda label: F.array_join(F.sort_array(F.collect_set(label)), ",")
+    path = fresh_path(spark, "licenses")
+    license_spans(docs, ["doc_id", "_copy"], "text").groupBy("doc_id", "_copy").agg(
+        F.count_if(named).alias("n_base"),
+        F.min(F.when(named, F.col("start"))).cast("bigint").alias("first_word"),
+        F.max(F.when(named, F.col("start"))).cast("bigint").alias("last_word"),
+        labels(F.when(named, F.col("label"))).alias("base_labels"),
+        labels("label").alias("labels"),
+        F.max("share").alias("score"),
+    ).write.parquet(path)
+    found = spark.read.parquet(path).withColumnsRenamed({"doc_id": "_id", "_copy": "_of"})
+    # every word shrinks to one character; what separates them goes
+    marks = F.regexp_replace(F.regexp_replace("text", r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++", "x"), NOT_WORD, "")
+    counted = docs.select("doc_id", "_copy", F.coalesce(F.char_length(marks), F.lit(0)).cast("bigint").alias("n_words"))
+    none = {"n_base": F.lit(0).cast("bigint"), "base_labels": F.lit(""), "labels": F.lit(""), "score": F.lit(0.0)}
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_copy").eqNullSafe(F.col("_of"))
+    return counted.join(found, same, "left").select(
+        "doc_id",
+        "n_words",
+        *[
+            F.coalesce(c, none[c]).alias(c) if c in none else F.col(c)
+            for c in ("n_base", "first_word", "last_word", "base_labels", "labels", "score")
+        ],
+    )
