@@ -114,6 +114,11 @@ def referrer(line: str | Column) -> Column:
     return F.regexp_extract(_col(line), REFERRER_PATTERN, 1)
 
 
+def link_source(line: str | Column) -> Column:
+    """The first of the two quoted texts that end a combined-format line; ``''`` when the line ends otherwise."""
+    return F.regexp_extract(_col(line), r'"([^"]*+)" "[^"]*+"\s*+$', 1)
+
+
 def has_status(line: str | Column) -> Column:
     """True when the line holds a whitespace-delimited three-digit token."""
     return _col(line).rlike(r"\s\d{3}\s")
@@ -144,6 +149,12 @@ def clf_wall_clock(timestamp: str | Column) -> Column:
     )
 
 
+def stored_wall_clock(date_time: str | Column) -> Column:
+    """The wall-clock time of stored request text; null unless it starts like ``dd/Mon/yyyy:HH:mm:ss``."""
+    ts = _col(date_time)
+    return F.when(ts.rlike(r"^\d{2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2}"), clf_wall_clock(ts))
+
+
 def clf_offset_minutes(timestamp: str | Column) -> Column:
     """Signed UTC offset in minutes of CLF time text; null unless a valid ±hhmm."""
     ts = _col(timestamp)

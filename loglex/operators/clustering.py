@@ -74,8 +74,16 @@ def flatten_vector(df: DataFrame, col: str, names: Sequence[str], drop: bool = T
 def fit_kmeans(
     df: DataFrame, k: int = 3, seed: int = 123, col: str = "features", max_iter: int = 100, tol: float = 1e-6
 ) -> KMeansModel:
-    """Euclidean k-means with k-means|| seeding, iterated to convergence."""
-    return KMeans(featuresCol=col, k=k, seed=seed, maxIter=max_iter, tol=tol).fit(df)
+    """Euclidean k-means with k-means|| seeding, iterated to convergence.
+
+    Rows that are all alike form one cluster.
+    """
+    point = vector_to_array(F.col(col))
+    first = df.select(point.alias("point")).first()
+    # Spark's block solver needs two different points to start from; the search stops at the first that differs
+    alike = first is None or df.where(point != F.lit(first["point"])).isEmpty()
+    solver = "row" if alike else "auto"
+    return KMeans(featuresCol=col, k=k, seed=seed, maxIter=max_iter, tol=tol, solver=solver).fit(df)
 
 
 def fit_bisecting_kmeans(df: DataFrame, k: int = 3, seed: int = 1, col: str = "features") -> BisectingKMeansModel:

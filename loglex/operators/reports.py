@@ -343,3 +343,19 @@ def busiest_endpoint_count_semijoin(logs: DataFrame) -> DataFrame:
 def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] = ROW_KEYS) -> DataFrame:
     """The first ``n`` rows in ``order_by`` order (a bounded top-k, not a full sort)."""
     return df.orderBy(*order_by).limit(n)
+
+
+def endpoint_size_percentiles(logs: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per endpoint the responses with a size, and their sizes at 50, 95 and 99 percent: ``p50``, ``p95``, ``p99``.
+
+    Percentiles are sizes that occurred, with ranks off by at most one part in
+    ``accuracy``. They come from summaries that each task builds and Spark
+    merges, so no endpoint's sizes are gathered or sorted in one place.
+    """
+    sizes = F.percentile_approx("content_size", [0.5, 0.95, 0.99], accuracy)
+    return (
+        logs.where(F.col("content_size") > 0)
+        .groupBy("endpoint")
+        .agg(F.count(F.lit(1)).alias("responses"), sizes.alias("_sizes"))
+        .select("endpoint", "responses", *[F.get("_sizes", F.lit(i)).alias(f"p{p}") for i, p in enumerate((50, 95, 99))])
+    )

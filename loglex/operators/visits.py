@@ -20,32 +20,57 @@ def _number_runs(rows: DataFrame, keys: list[str], start: str, end: str, order:
     )
 
 
-def visitor_sessions(logs: DataFrame, minutes: int = 30) -> DataFrame:
-    """Each host's requests as sessions, split where it was silent for over ``minutes``.
+def numbered_requests(logs: DataFrame, minutes: int = 30) -> DataFrame:
+    """Requests with the piece of a session they belong to: ``host``, ``hour`` and ``run``.
 
-    Requests are ordered by time, then file and line. Returns ``host``,
-    ``session_start``, ``session_end``, ``requests``, ``entry_endpoint`` and
-    ``exit_endpoint``. Sessions form per host and date first, then those
-    that midnight cut are joined, so a host with a third of all requests is
-    spread over its days.
+    Pieces form per host and hour, so a host with a third of all requests is
+    spread over its hours. ``place`` orders requests by time, then file and
+    line; ``previous`` is the endpoint before in the same piece. Store the
+    result if several steps read it.
+    """
+    order = ["time", "log_file", "line_no"]
+    rows = _visitors(logs).select("host", *order, "endpoint", F.date_trunc("hour", "time").alias("hour"))
+    before = F.lag("endpoint").over(Window.partitionBy("host", "hour", "run").orderBy(*order))
+    return (
+        _number_runs(rows, ["host", "hour"], "time", "time", order, minutes)
+        .withColumn("previous", before)
+        .select("host", "hour", "run", F.struct(*order).alias("place"), "endpoint", "previous")
+    )
+
+
+def session_pieces(requests: DataFrame, minutes: int = 30) -> DataFrame:
+    """The pieces in ``numbered_requests`` with ``session``, a number that pieces of one session of a host share.
+
+    ``previous`` is the endpoint that the piece before in the session ended with.
     """
-    place = F.struct("time", "log_file", "line_no")
-    rows = _visitors(logs).select("host", "time", "log_file", "line_no", "endpoint", F.to_date("time").alias("date"))
-    daily = (
-        _number_runs(rows, ["host", "date"], "time", "time", ["time", "log_file", "line_no"], minutes)
-        .groupBy("host", "date", "run")
+    pieces = (
+        requests.groupBy("host", "hour", F.col("run").alias("piece"))
         .agg(
-            F.min("time").alias("first"),
-            F.max("time").alias("last"),
+            F.min("place.time").alias("first"),
+            F.max("place.time").alias("last"),
             F.count(F.lit(1)).alias("n"),
-            F.min_by("endpoint", place).alias("entry"),
-            F.max_by("endpoint", place).alias("exit"),
+            F.min_by("endpoint", "place").alias("entry"),
+            F.max_by("endpoint", "place").alias("exit"),
         )
-        .drop("run")
     )
+    before = F.lag("exit").over(Window.partitionBy("host", "session").orderBy("first"))
+    return (
+        _number_runs(pieces, ["host"], "first", "last", ["first"], minutes)
+        .withColumnRenamed("run", "session")
+        .withColumn("previous", before)
+    )
+
+
+def visitor_sessions(logs: DataFrame, minutes: int = 30) -> DataFrame:
+    """Each host's requests as sessions, split where it was silent for over ``minutes``.
+
+    Requests are ordered by time, then file and line. Returns ``host``,
+    ``session_start``, ``session_end``, ``requests``, ``entry_endpoint`` and
+    ``exit_endpoint``.
+    """
     return (
-        _number_runs(daily, ["host"], "first", "last", ["first"], minutes)
-        .groupBy("host", "run")
+        session_pieces(numbered_requests(logs, minutes), minutes)
+        .groupBy("host", "session")
         .agg(
             F.min("first").alias("session_start"),
             F.max("last").alias("session_end"),
@@ -53,7 +78,7 @@ def visitor_sessions(logs: DataFrame, minutes: int = 30) -> DataFrame:
             F.min_by("entry", "first").alias("entry_endpoint"),
             F.max_by("exit", "first").alias("exit_endpoint"),
         )
-        .drop("run")
+        .drop("session")
     )
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglex.functions.text import split_tokens
@@ -140,3 +140,47 @@ def top_phrases(lines: DataFrame, stop: DataFrame, n: int = 100, col: str = "val
         rows = remove_stop_words(rows, stop, word)
     counts = rows.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("count"))
     return counts.orderBy(F.desc("count"), "first_word", "second_word").limit(n)
+
+
+def document_word_counts(docs: DataFrame, stop: DataFrame, key: str = "doc_id", col: str = "text") -> DataFrame:
+    """``key, word, count``: how often each document holds each clean word, stop words left out."""
+    w = docs.select(key, F.explode(split_tokens(col, "clean")).alias("word")).where(F.col("word") != "")
+    return count_by(remove_stop_words(w, stop, "word"), key, "word")
+
+
+def distinctive_words(counts: DataFrame, n: int = 10, key: str = "doc_id") -> DataFrame:
+    """The ``n`` words that set each document apart: ``key, word, count, documents, score``.
+
+    ``counts`` is a stored :func:`document_word_counts` table. The score is
+    count times the logarithm of all documents with a word over those with
+    this one (TF-IDF); ties go to the smaller word. Joining the document
+    frequencies shuffles by word, where Spark splits the most common ones;
+    only the ``n`` best words of each document and task go on from there.
+    """
+    documents = max(counts.select(key).distinct().count(), 1)
+    frequency = counts.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+    scored = counts.join(frequency, "word").withColumn(
+        "score", F.col("count") * F.ln(F.lit(float(documents)) / F.col("documents"))
+    )
+    best = Window.partitionBy(key).orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= n)
+    return ranked.select(key, "word", "count", "documents", "score")
+
+
+def word_index(lines: DataFrame, stop: DataFrame, col: str = "value", keys: Sequence[str] = LINE_KEYS) -> DataFrame:
+    """Where every clean word stands: ``word``, the line's ``keys`` and ``positions``, its token numbers in that line.
+
+    Tokens are numbered before stop words go, so neighbours stay recognisable.
+    """
+    tokens = remove_stop_words(tokenize(lines, "clean", col, keys), stop)
+    positions = F.sort_array(F.collect_list("token_no")).alias("positions")
+    return tokens.groupBy(F.col("token").alias("word"), *keys).agg(positions)
+
+
+def write_word_index(index: DataFrame, path: str) -> None:
+    """Write a word index to the new folder ``path``, sorted by word across its files.
+
+    Each file then covers its own stretch of the alphabet, and a filter on
+    ``word`` skips all files and row groups outside it by their statistics.
+    """
+    index.orderBy("word", *[c for c in index.columns if c not in ("word", "positions")]).write.parquet(path)

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglex.functions.logfields import STRICT_GROUPS
+from loglex.functions.logfields import STRICT_GROUPS, stored_wall_clock
 from loglex.operators import parse, reports
 from loglex.operators.ranking import count_by
 from loglex.plans.tables import load, table_glob, table_path
 from loglex.sources.files import append_parquet, read_ingested
+from loglex.sources.partitioned import read_by_date, write_by_date
 from loglex.sources.topics import publish_lines_to_files
-from loglex.streaming import ingest
+from loglex.streaming import ingest, resends
 from loglex.workspace import fresh_path
 
 INGEST_FIELDS = tuple(STRICT_GROUPS)
@@ -150,3 +151,39 @@ def log_stream_ingest_and_report(spark: SparkSession, tables: str) -> DataFrame:
     )
     report = ingest_report(read_stored_tables(spark, table_path(tables, "ingested_log"), out))
     return report.unionByName(ended)
+
+
+def streaming_hourly_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests, failures and 404s per hour of request time, kept in the stream's state."""
+    out, chk = fresh_path(spark, "hourly_errors"), fresh_path(spark, "hourly_errors_checkpoint")
+    stream = ingest.read_message_stream(spark, table_glob(tables, "log_messages"))
+    ingest.drain(ingest.running_hourly_errors(stream, out, chk))
+    return ingest.read_hourly_errors(spark, out)
+
+
+def ingest_without_resends(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the topic into a fresh Parquet table that holds every request once, and return it."""
+    out, chk = fresh_path(spark, "without_resends"), fresh_path(spark, "without_resends_checkpoint")
+    stream = ingest.read_message_stream(spark, table_glob(tables, "log_messages"))
+    ingest.drain(ingest.append_stream(resends.without_resends(stream), out, chk))
+    return spark.read.parquet(out)
+
+
+def rebuild_ingested_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the ingested log anew, partitioned by date, with rows that reruns appended again made one.
+
+    Rows without a readable time go to a quarantine table as they are. Both
+    tables lie under a fresh path; the result is the new one read back, with
+    ``time`` and ``copies``, the number of equal rows.
+    """
+    path = fresh_path(spark, "rebuilt_log")
+    rows = ingested_log(spark, tables).select(*INGEST_FIELDS).withColumn("time", stored_wall_clock("date_time"))
+    rows.where(F.col("time").isNull()).drop("time").write.parquet(f"{path}/quarantine")
+    once = (
+        rows.where(F.col("time").isNotNull())
+        .groupBy(*INGEST_FIELDS, "time")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn("date", F.to_date("time"))
+    )
+    write_by_date(once, f"{path}/requests")
+    return read_by_date(spark, f"{path}/requests", once.schema).drop("date")

@@ -1,6 +1,6 @@
 """DuckDB SQL stating the results of the ingested-table and log-topic jobs."""
 
-from loglex.plans.access_sql import STRICT_RE
+from loglex.plans.access_sql import STRICT_RE, _wall_clock
 
 MESSAGES = "SELECT partition, \"offset\", decode(value) AS line FROM log_messages"
 LINES = f"SELECT * FROM ({MESSAGES}) WHERE line IS DISTINCT FROM 'EOF'"
@@ -43,3 +43,18 @@ SELECT * FROM (SELECT 'top_hosts' AS report, host AS key, count(*) AS count FROM
                ORDER BY count DESC, host LIMIT 10)
 UNION ALL SELECT 'response_codes', response_code, count(*) FROM s GROUP BY response_code
 UNION ALL SELECT 'methods', method, count(*) FROM s GROUP BY method"""
+
+STREAMING_HOURLY_ERRORS = f"""
+SELECT date_trunc('hour', time) AS hour, count(*) AS requests, count(*) FILTER (WHERE response_code <> '200') AS non_ok,
+  count(*) FILTER (WHERE response_code = '404') AS not_found
+FROM (SELECT {_wall_clock('date_time')} AS time, response_code FROM ({STRICT_MESSAGES})) WHERE time IS NOT NULL GROUP BY 1"""
+REBUILD_INGESTED_LOG = f"""
+SELECT *, count(*) AS copies
+FROM (SELECT host, date_time, method, endpoint, protocol, response_code, {_wall_clock('date_time')} AS time FROM ingested_log)
+WHERE time IS NOT NULL GROUP BY ALL"""
+INGEST_WITHOUT_RESENDS = f"""
+SELECT partition, "offset", host, date_time, method, endpoint, protocol, response_code
+FROM (
+  SELECT *, lag("offset") OVER (PARTITION BY partition, line ORDER BY "offset") AS sent
+  FROM ({STRICT_MESSAGES.replace("SELECT", 'SELECT partition, "offset", line,', 1)}))
+WHERE response_code = '' OR sent IS NULL OR "offset" - sent > 1000"""

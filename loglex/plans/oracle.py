@@ -7,7 +7,7 @@ and is named for the job whose result it states.
 
 from __future__ import annotations
 
-from loglex.plans import access_sql, clustering_sql, ingest_sql, words_sql
+from loglex.plans import access_sql, clustering_sql, ingest_sql, traffic_sql, words_sql
 
 # Jobs whose output SQL can state exactly; estimates, samples, fitted
 # models and jobs with an open partition choice are left out.
@@ -28,11 +28,15 @@ ORACLE_JOBS = {
         "tokenize_clean tokenize_raw strip_punctuation remove_stop_words long_tokens stop_word_list "
         "parse_stored_counts merge_word_counts store_word_counts word_counts_clean word_counts_raw top_words "
         "top_long_words top_words_overall top_words_from_stored_counts top_long_words_alphabetical "
-        "top_words_per_file word_job_counts"
+        "top_words_per_file word_job_counts distinctive_words word_index"
     ),
     ingest_sql: (
         "response_code_distribution method_distribution top_ingested_hosts decode_messages partition_completion "
-        "ingest_log_stream ingest_log_stream_narrow streaming_response_codes ingest_report"
+        "ingest_log_stream ingest_log_stream_narrow streaming_response_codes ingest_report streaming_hourly_errors "
+        "rebuild_ingested_log ingest_without_resends"
+    ),
+    traffic_sql: (
+        "load_partitioned_log broken_link_sources not_found_bursts pages_visited_together"
     ),
     clustering_sql: "request_features ip_feature assembled_features scaled_features",
 }

@@ -136,3 +136,17 @@ def word_job_counts(spark, tables):
 def top_phrases(spark, tables):
     """The hundred most frequent two-word phrases of the text collection."""
     return words.top_phrases(corpus(spark, tables), stop_list(spark, tables, "raw"), 100)
+
+
+def distinctive_words(spark, tables):
+    """The ten most distinctive words of every document."""
+    path = fresh_path(spark, "document-word-counts")
+    words.document_word_counts(load(spark, tables, "documents"), stop_list(spark, tables, "raw")).write.parquet(path)
+    return words.distinctive_words(spark.read.parquet(path), 10)
+
+
+def word_index(spark, tables):
+    """Write the search index of the text collection and return it read back."""
+    path = fresh_path(spark, "word-index")
+    words.write_word_index(words.word_index(corpus(spark, tables), stop_list(spark, tables, "raw")), path)
+    return spark.read.parquet(path)

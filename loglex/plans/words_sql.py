@@ -77,3 +77,17 @@ SELECT file_name, word, count FROM (
 WORD_JOB_COUNTS = f"""
 SELECT (SELECT count(*) FROM corpus_lines) AS input_records,
   (SELECT count(*) FROM ({TOP_LONG_WORDS})) AS output_records"""
+WORD_INDEX = f"""
+SELECT token AS word, file_name, line_no, list(token_no ORDER BY token_no) AS positions
+FROM ({TOKENIZE_CLEAN}) WHERE token NOT IN (SELECT word FROM ({RAW_STOP})) GROUP BY ALL"""
+DISTINCTIVE_WORDS = f"""
+WITH tokens AS (
+  SELECT doc_id, unnest(regexp_split_to_array(regexp_replace(lower(text), '{PUNCT}', '', 'g'), '{UNICODE_WS}+')) AS word
+  FROM documents),
+counts AS (
+  SELECT doc_id, word, count(*) AS count FROM tokens
+  WHERE word <> '' AND word NOT IN (SELECT word FROM ({RAW_STOP})) GROUP BY ALL),
+frequency AS (SELECT word, count(*) AS documents FROM counts GROUP BY 1)
+SELECT doc_id, word, count, documents, count * ln((SELECT count(DISTINCT doc_id) FROM counts) / documents) AS score
+FROM counts JOIN frequency USING (word)
+QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) <= 10"""

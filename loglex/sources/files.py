@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loglex.functions.numeric import to_long
 from loglex.functions.text import strip_control_space, strip_unicode_space
+from loglex.workspace import fresh_path
 
 
 def _paths(paths: str | Iterable[str]) -> list[str]:
@@ -26,15 +27,20 @@ def read_gzip_logs(spark: SparkSession, folder: str, glob: str = "*.gz") -> Data
     ``log_file`` is the file's name, or the value of a ``log_file=...``
     subfolder that holds it. ``line_no`` counts the file's lines from 1,
     empty ones included; a line ends at LF, CR or CRLF. A gzip file can't be
-    split, so one task reads all of it and row ids rise in file order; the
-    first id of each file, from a pass that keeps one row per file, turns
-    them into line numbers. Many moderate files spread best.
+    split, so one task reads all of it and row ids rise in file order. The
+    lines are stored with these ids, so each file is unpacked once; the first
+    id of each file, a table of one row per file, turns them into line
+    numbers. Many moderate files spread best.
     """
     lines = spark.read.option("pathGlobFilter", glob).text(folder)
     if "log_file" not in lines.columns:
         lines = lines.withColumn("log_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
-    lines = lines.select(F.col("log_file").cast("string"), "value", F.monotonically_increasing_id().alias("_row"))
-    firsts = lines.groupBy("log_file").agg(F.min("_row").alias("_first"))
+    numbered, starts = fresh_path(spark, "unpacked-lines"), fresh_path(spark, "first-lines")
+    lines.select(F.col("log_file").cast("string"), "value", F.monotonically_increasing_id().alias("_row")).write.parquet(numbered)
+    lines = spark.read.parquet(numbered)
+    lines.groupBy("log_file").agg(F.min("_row").alias("_first")).write.parquet(starts)
+    # read back, so that Spark knows its size and the lines stay where they are
+    firsts = spark.read.parquet(starts)
     return lines.join(firsts, "log_file").select("log_file", (F.col("_row") - F.col("_first") + 1).alias("line_no"), "value")
 
 

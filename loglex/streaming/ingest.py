@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglex.functions.logfields import STRICT_GROUPS
+from loglex.functions.logfields import STRICT_GROUPS, stored_wall_clock
 from loglex.operators.parse import NARROW_FIELDS, parse_strict
 
 END_MARKER = "EOF"
@@ -91,12 +91,14 @@ def ingest_stream(
     every message available at start; otherwise it runs with a
     ``processing_time`` trigger until stopped.
     """
-    writer = (
-        parsed_messages(messages, fields)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
+    return append_stream(parsed_messages(messages, fields), path, checkpoint, available_now, processing_time)
+
+
+def append_stream(
+    rows: DataFrame, path: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+) -> StreamingQuery:
+    """Start appending a stream's rows to the Parquet table at ``path``, each exactly once under ``checkpoint``."""
+    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
     return writer.start(path)
 
@@ -123,16 +125,49 @@ def running_response_codes(messages: DataFrame, path: str, checkpoint: str, avai
     stays right.
     """
     counts = parsed_messages(messages, ("response_code",)).groupBy("response_code").count()
+    return keep_updates(counts, path, checkpoint, available_now)
+
+
+def keep_updates(totals: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the rows of a running aggregate that each micro-batch changed, tagged with its ``batch_id``, to ``path``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # at most about a thousand codes change, so one file holds them
+        # few keys change at a time (codes, hours), so one file holds them
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("append").parquet(path)
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
+    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def running_hourly_errors(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep requests, failures and 404s per hour of request time while the topic streams.
+
+    A line counts in its own hour however late it comes, so hours stay in the
+    stream's state: one row each, under 9,000 a year. Lines without a readable
+    time are left out. Read the result with :func:`read_hourly_errors`.
+    """
+    lines = parsed_messages(messages, ("date_time", "response_code"))
+    code = F.col("response_code")
+    hours = (
+        lines.select(F.date_trunc("hour", stored_wall_clock("date_time")).alias("hour"), code)
+        .where(F.col("hour").isNotNull())
+        .groupBy("hour")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(code != "200").alias("non_ok"),
+            F.count_if(code == "404").alias("not_found"),
+        )
+    )
+    return keep_updates(hours, path, checkpoint, available_now)
+
+
+def read_hourly_errors(spark: SparkSession, path: str) -> DataFrame:
+    """Latest numbers of each hour from the table written by :func:`running_hourly_errors`."""
+    latest = F.max_by(F.struct("requests", "non_ok", "not_found"), "batch_id")
+    return spark.read.parquet(path).groupBy("hour").agg(latest.alias("n")).select("hour", "n.*")
+
+
 def read_running_counts(spark: SparkSession, path: str, key: str = "response_code") -> DataFrame:
     """Latest count per key from the table written by :func:`running_response_codes`."""
     updates = spark.read.parquet(path)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from loglex.plans import access, clustering, ingest, words
+from loglex.plans import access, clustering, ingest, traffic, words
 from loglex.plans.oracle import oracle_queries
 from oracle_compare import compare, duck_connection
 
@@ -20,7 +20,7 @@ NUMERIC_TEXT = {"describe_content_size"}
 def job(name):
     if name in JOB_FUNCTIONS:
         return JOB_FUNCTIONS[name]
-    for module in (access, words, ingest, clustering):
+    for module in (access, words, ingest, clustering, traffic):
         fn = getattr(module, name, None)
         if callable(fn):
             return fn

@@ -9,6 +9,7 @@ from loglex.functions.logfields import STRICT_GROUPS
 from loglex.operators import parse
 from loglex.sources.topics import publish_lines_to_files
 from loglex.streaming import ingest
+from loglex.streaming.resends import without_resends
 
 SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, timestamp_type int"
 
@@ -105,3 +106,38 @@ def test_publish_then_ingest_round_trip(spark, scratch):
     first_marker = msgs.where("value = CAST('EOF' AS BINARY)").groupBy("partition").agg(F.min("offset").alias("m"))
     lines_after = msgs.join(first_marker, "partition").where("offset > m AND value != CAST('EOF' AS BINARY)")
     assert lines_after.count() == len(LINES) + 1
+
+
+def test_hourly_errors_over_several_batches_and_a_restart(spark, scratch, topic):
+    folder, rows = topic
+    out, chk = f"{scratch}/hours", f"{scratch}/hours_chk"
+    ingest.drain(ingest.running_hourly_errors(ingest.read_message_stream(spark, folder, max_per_trigger=1), out, chk))
+    late = [(4, 0, LINES[1]), (4, 1, "EOF"), (4, 2, LINES[0])]
+    write_messages(spark, folder, late)
+    for _ in range(2):
+        ingest.drain(ingest.running_hourly_errors(ingest.read_message_stream(spark, folder), out, chk))
+    want = Counter()
+    for _, _, line in rows + late:
+        if line in LINES[:3]:
+            i = LINES.index(line)
+            want[("2024-03-05 10:00:00", "2024-03-05 10:00:00", "2024-03-06 01:00:00")[i], i] += 1
+    hours = {h for h, _ in want}
+    got = {str(r.hour): tuple(r)[1:] for r in ingest.read_hourly_errors(spark, out).collect()}
+    assert got == {h: (want[h, 0] + want[h, 1] + want[h, 2], want[h, 1] + want[h, 2], want[h, 1]) for h in hours}
+
+
+def test_resends_are_dropped_across_batches(spark, scratch):
+    folder, out, chk = f"{scratch}/resent", f"{scratch}/once", f"{scratch}/once_chk"
+    batches = [
+        [(0, 1, LINES[0]), (0, 2, LINES[0]), (0, 3, ""), (0, 4, ""), (1, 2, LINES[0])],
+        # within reach of a resend, though not of the first one
+        [(0, 1002, LINES[0]), (0, 1003, LINES[1]), (0, 1004, "EOF")],
+        [(0, 2003, LINES[0]), (0, 2004, LINES[1]), (1, 1002, LINES[0])],
+    ]
+    for batch in batches:
+        write_messages(spark, folder, batch)
+        for _ in range(2):
+            stream = ingest.read_message_stream(spark, folder, max_per_trigger=1)
+            ingest.drain(ingest.append_stream(without_resends(stream), out, chk))
+    got = sorted((r.partition, r.offset) for r in spark.read.parquet(out).collect())
+    assert got == [(0, 1), (0, 3), (0, 4), (0, 1003), (0, 2003), (0, 2004), (1, 2)]
