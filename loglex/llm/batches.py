@@ -28,7 +28,9 @@ def with_computed(
     taken = {n.lower() for n in names}
     carried = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
     out = StructType([df.schema[c] for c in carried] + list(added))
-    source = df.select(*[df[c] for c in carried], df[text].alias("_computed_from"))
+    # a text that is carried along goes to Python once
+    at = carried.index(text) if text in carried else len(carried)
+    source = df.select(*[df[c] for c in carried], *([df[text].alias("_computed_from")] if at == len(carried) else []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_type
@@ -36,7 +38,7 @@ def with_computed(
         compute = make()
         types = [to_arrow_type(f.dataType) for f in added]
         for batch in batches:
-            values = compute(batch.column(len(carried)))
+            values = compute(batch.column(at))
             new = [v if isinstance(v, pa.Array) else pa.array(v, type=t) for v, t in zip(values, types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(carried))] + new, carried + names)
 

@@ -14,7 +14,8 @@ from loglex.llm.batches import with_computed
 
 UNDETERMINED = "und"
 REFERENCE_BYTES = 24_000
-SAMPLE_ROWS = 64
+SAMPLE_TEXTS = 64
+SAMPLE_CHARACTERS = 3_000
 SEGMENT = 1024
 
 #: ASCII letters fold to lower case; every other ASCII byte separates words.
@@ -138,31 +139,36 @@ class LanguageModel:
 
 def fit_languages(
     labelled: DataFrame,
-    key: str,
     text: str,
     lang: str,
     reference_bytes: int = REFERENCE_BYTES,
-    sample_rows: int = SAMPLE_ROWS,
+    sample_texts: int = SAMPLE_TEXTS,
+    sample_characters: int = SAMPLE_CHARACTERS,
 ) -> LanguageModel:
-    """Fit a model on a bounded sample: ``sample_rows`` texts and ``reference_bytes`` bytes per language.
+    """Fit a model on a bounded sample of texts with a known language.
 
-    The rows with the smallest key hashes are taken, so that reruns learn the
-    same. Rows without language or text teach nothing.
+    Each language's reference text holds at most ``reference_bytes`` bytes: the
+    first ``sample_characters`` of up to ``sample_texts`` different texts.
+    Those with the smallest hashes are taken, so that reruns learn the same and
+    copies count once. Rows without a language or a letter teach nothing.
     """
-    order = Window.partitionBy(lang).orderBy(F.xxhash64(key), key)
-    rows = (
-        labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-        .select(key, lang, F.substring(text, 1, reference_bytes // 8).alias("_sample"))
+    known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+        F.col(lang).alias("_lang"), F.xxhash64(text).alias("_hash"), F.substring(text, 1, sample_characters).alias("_sample")
+    )
+    order = Window.partitionBy("_lang").orderBy("_hash")
+    chosen = (
+        known.select("_lang", "_hash")
+        .distinct()
         .withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= sample_rows)
-        .orderBy(lang, "_rank")
-        .collect()
+        .where(F.col("_rank") <= sample_texts)
     )
+    # sample_texts rows per language
+    rows = known.join(F.broadcast(chosen), ["_lang", "_hash"]).dropDuplicates(["_lang", "_hash"]).orderBy("_lang", "_rank")
     samples: dict[str, bytes] = {}
-    for row in rows:
+    for row in rows.collect():
         more = folded(row["_sample"])
         if more:
-            samples[row[lang]] = (samples.get(row[lang], b"") + b" " + more)[:reference_bytes]
+            samples[row["_lang"]] = (samples.get(row["_lang"], b"") + b" " + more)[:reference_bytes]
     return LanguageModel.fit(samples)
 
 

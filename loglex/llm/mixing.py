@@ -83,8 +83,8 @@ def mix_sources(
     least once, so nothing is dropped.
 
     Returns the columns of ``docs``, one row per use, with ``mix_weight`` (the
-    weight of the source), ``mix_pass`` (from 1) and ``mix_position`` in
-    [0, 1): rows read in its order hold the mixture all along. A null source
+    weight of the source), ``mix_pass`` (from 1) and ``mix_position`` from
+    0 to 1: rows read in its order hold the mixture all along. A null source
     is a source of its own. A source without any token has weight 0 and is
     used once. Columns of ``docs`` with these names are replaced.
     """
@@ -140,7 +140,7 @@ def mix_sources(
         .withColumn(
             "mix_position",
             (F.col("mix_pass") - 1 + _turn("_source", F.col("mix_pass"), F.col("_block"), seed))
-            / F.ceil("_uses"),
+            / (F.col("_whole") + F.coalesce("_last_turn", F.lit(0.0))),
         )
         .drop("_block", "_source", "_uses", "_whole", "_last_turn", "_times")
     )

@@ -38,7 +38,7 @@ def _classes(rows: DataFrame, key: str, vector: str, is_query: Column, k: int, s
         F.col(vector), lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))
     )
     scaled = F.transform(vector, lambda x: F.floor(F.lit(float(scale)) * x.cast("double")).cast("bigint"))
-    good = rows.where(usable).select(F.col(key).alias("id"), scaled.alias("v"), is_query.alias("q"))
+    good = rows.where(usable).select(F.col(key).cast("bigint").alias("id"), scaled.alias("v"), is_query.alias("q"))
     order = Window.partitionBy("v").orderBy("id")
     few = good.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)
     asked = good.where("q").select(F.col("v").alias("w")).distinct().withColumn("asked", F.lit(True))
@@ -59,6 +59,7 @@ def nearest_vectors(
     ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller key, and
     a query never finds itself. Vectors that are null or hold a null, NaN or
     infinite component take no part; shorter ones are filled with zeros.
+    Scores beyond 64 bits are given as the nearest number that fits.
 
     1. ``pivots`` vectors, a bounded sample, split the queries into cells: a
        query belongs to its nearest pivot ``p``, and the cell's radius ``r``
@@ -160,7 +161,7 @@ def nearest_vectors(
                     near = near[np.lexsort((ids[near], -own[near]))][: k + 1]
                     out["class"] += [name] * len(near)
                     out["vec_id"] += ids[near].tolist()
-                    out["score"] += [int(s) for s in own[near]]
+                    out["score"] += [min(max(int(s), -(2**63)), 2**63 - 1) for s in own[near]]
         return pa.table({n: pa.array(v, pa.int64()) for n, v in out.items()})
 
     solved = (

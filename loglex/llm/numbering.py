@@ -43,6 +43,16 @@ def number_within(df: DataFrame, group: str, key: Column, name: str, slices: int
     )
 
 
+def numbered_rows(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with ``name``, a number of its own for every row, for tables whose ids can be missing or repeat.
+
+    The rows are stored, so that a lost task can't number them anew.
+    """
+    path = fresh_path(df.sparkSession, "numbered-rows")
+    df.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def number_in_order(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... without gaps over all rows in the given order.
 

@@ -15,7 +15,7 @@ from loglex.llm.licenses import NOT_WORD, PHRASES, license_spans
 from loglex.llm.line_quality import judge_lines, text_measures
 from loglex.llm.mixing import mix_sources, word_tokens
 from loglex.llm.nearest import nearest_vectors
-from loglex.llm.numbering import number_within
+from loglex.llm.numbering import number_within, numbered_rows
 from loglex.llm.packing import pack
 from loglex.llm.repeats import cut_spans, merge_spans, with_repeats
 from loglex.llm.sharding import Shard, assign_shards, even_topology
@@ -78,7 +78,7 @@ def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The predicted language of every document, learned from those that are not held out."""
     docs = read_table(spark, tables, "documents")
-    model = fit_languages(docs.where(~held_out("doc_id")), "doc_id", "text", "lang")
+    model = fit_languages(docs.where(~held_out("doc_id")), "text", "lang")
     return identify_languages(docs, "text", model, ["doc_id"]).select(
         "doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score"
     )
@@ -146,8 +146,8 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
             out.append((len(data), removed, len(spans), hashlib.sha256(cut_spans(data, spans)).hexdigest()))
         return tuple(zip(*out, strict=True)) if out else ([], [], [], [])
 
-    docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    found = with_repeats(docs, "doc_id", "text").withColumn("_pair", F.struct("text", "repeats"))
+    docs = numbered_rows(read_table(spark, tables, "documents").select("doc_id", "text"), "_row")
+    found = with_repeats(docs, "_row", "text").withColumn("_pair", F.struct("text", "repeats"))
     schema = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     return with_computed(found, "_pair", schema, lambda: digest, ["doc_id"])
 

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglex.llm.batches import with_computed
-from loglex.llm.suffixes import MOST_SYMBOLS, repeated_starts
+from loglex.llm.suffixes import repeated_starts
 from loglex.workspace import fresh_path
 
 LENGTH = 200
 ANCHOR = 96
-CHUNK = 2_000_000
+CHUNK = 500_000
+SORTED_AT_ONCE = 500_000
 CROWD = 5_000
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -197,7 +198,7 @@ def repeated_spans(df: DataFrame, key: str, text: str, length: int = LENGTH) ->
         size = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size >= MOST_SYMBOLS // 2 and row[0] != held[-1][0]:
+                if size >= SORTED_AT_ONCE and row[0] != held[-1][0]:
                     yield _repeats_among(held, length)
                     held, size = [], 0
                 held.append(row)

@@ -163,21 +163,27 @@ def near_duplicates(df: DataFrame, key: str, text: str, shingle: int = 3, radius
     """Return ``key``, ``fingerprint`` and ``component_id`` for every row of ``df``.
 
     Rows whose fingerprints differ in at most ``radius`` bits are linked, and
-    ``component_id`` is the smallest key that links reach. ``key`` is a
-    unique integer. Rows with equal fingerprints are one node of the graph,
-    so large groups of copies cost no more than single documents.
+    ``component_id`` is the smallest key that links reach. Each fingerprint
+    is one node of the graph, so large groups of copies cost no more than
+    single documents, and keys may repeat or be null; a group without any key
+    has a null ``component_id``.
     """
     spark = df.sparkSession
     path = fresh_path(spark, "fingerprints")
     fingerprints(df, text, shingle, [key]).write.parquet(path)
     marked = spark.read.parquet(path)
-    codes = marked.groupBy("fingerprint").agg(F.min(key).alias("_node"))
+    codes = marked.groupBy("fingerprint").agg(F.min(key).alias("_least"))
     path = fresh_path(spark, "codes")
     codes.write.parquet(path)
     codes = spark.read.parquet(path)
-    groups = connected_components(near_links(codes, "fingerprint", "_node", radius), "left", "right")
+    linked = connected_components(near_links(codes, "fingerprint", "fingerprint", radius), "left", "right")
+    path = fresh_path(spark, "linked-codes")
+    codes.join(linked, F.col("fingerprint") == F.col("node")).select("fingerprint", "component", "_least").write.parquet(path)
+    linked = spark.read.parquet(path)
+    ids = linked.groupBy("component").agg(F.min("_least").alias("component_id"))
+    alone = codes.join(linked, "fingerprint", "left_anti").select("fingerprint", F.col("_least").alias("component_id"))
     path = fresh_path(spark, "groups")
-    codes.join(groups, F.col("_node") == F.col("node"), "left").select(
-        F.col("fingerprint").alias("_code"), F.coalesce("component", "_node").alias("component_id")
+    linked.join(ids, "component").select("fingerprint", "component_id").union(alone).withColumnRenamed(
+        "fingerprint", "_code"
     ).write.parquet(path)
     return marked.join(spark.read.parquet(path), F.col("fingerprint") == F.col("_code")).drop("_code")

@@ -63,8 +63,9 @@ class WordEncoder:
     def look_up(self, texts: pa.StringArray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """Ids of a batch's distinct chunks, the number of each chunk in turn, and where each text's chunks start."""
         spaced = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
-        # no token holds a letter and a mark after it either, so words need not be learnt with each mark
-        spaced = pc.replace_substring_regex(spaced, r"(\pL)([.,;:!?])", r"\1 \2")
+        # no token holds a letter and a mark after it either, so words need not be learnt with each mark;
+        # but the lower case of U+0130 ends in a combining dot, which stays with the mark
+        spaced = pc.replace_substring_regex(spaced, r"([^\PL\x{0130}])([.,;:!?])", r"\1 \2")
         lists = pc.split_pattern(spaced, " ")
         chunks = lists.flatten().dictionary_encode()
         if len(self.known) > REMEMBERED:

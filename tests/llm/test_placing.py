@@ -84,6 +84,17 @@ def test_mix_meets_weights_and_drops_nothing(spark):
     assert abs(uses[None] / 1000 - 2) < 0.02
 
 
+def test_every_part_of_the_order_holds_the_mixture(spark):
+    part = F.when(F.col("id") < 14_000, "big").when(F.col("id") < 17_000, "mid").when(F.col("id") < 19_000, "less").otherwise("few")
+    rows = mix_sources(spark.range(20_000).select("id", part.alias("s")), "s", "id", F.lit(10).cast("bigint"), max_repeats=2.0).collect()
+    rows.sort(key=lambda r: r.mix_position)
+    assert rows[0].mix_position >= 0 and rows[-1].mix_position <= 1
+    fifth = len(rows) // 5
+    for first in range(0, 5 * fifth, fifth):
+        uses = Counter(r.s for r in rows[first : first + fifth])
+        assert all(abs(uses[r.s] / fifth - r.mix_weight) < 0.05 for r in rows[::997])
+
+
 def test_budget_and_entropy_target(spark):
     docs = spark.range(9_000).select("id", F.when(F.col("id") < 6_000, "a").otherwise("b").alias("s"))
     rows = mix_sources(docs, "s", "id", F.lit(1).cast("bigint"), None, target_entropy=0.69, budget_tokens=3_000).collect()

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loglex.llm import queries, repeats
+from loglex.llm import queries, repeats, simhash
 from loglex.llm.components import connected_components
 from loglex.llm.nearest import nearest_vectors
 from loglex.llm.simhash import BKTree, fingerprint, near_duplicates, near_links
@@ -75,6 +75,14 @@ def test_near_duplicates_of_odd_documents(odd_docs, no_docs):
     assert near_duplicates(no_docs, "doc_id", "text").collect() == []
 
 
+def test_links_lead_through_rows_without_an_id(spark, monkeypatch):
+    # one code per text: 0, 1 and 3 form a chain of single bits
+    monkeypatch.setattr(simhash, "fingerprints", lambda df, text, shingle, keep: df.select(*keep, F.col(text).cast("bigint").alias("fingerprint")))
+    rows = [(None, "0"), (5, "1"), (9, "3"), (9, "3"), (None, "4095"), (7, "1048575")]
+    found = near_duplicates(spark.createDataFrame(rows, "id int, t string"), "id", "t", radius=1).collect()
+    assert sorted((r.fingerprint, r.component_id) for r in found) == [(0, 5), (1, 5), (3, 5), (3, 5), (4095, None), (1048575, 7)]
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(2)
     vectors = [draw.normal(size=6).tolist() for _ in range(400)] + [[1.0] * 6] * 150
@@ -91,6 +99,12 @@ def test_nearest_vectors(spark):
     assert few.count() == 2 and nearest_vectors(frame.limit(0), "id", "v", F.col("id") == 0).collect() == []
 
 
+def test_scores_beyond_64_bits_take_the_nearest_number(spark):
+    frame = spark.createDataFrame([(0, [5e6] * 3), (1, [5e6] * 3), (2, [-5e6] * 3)], "id int, v array<double>")
+    got = [(r.vec_id, r.score) for r in nearest_vectors(frame, "id", "v", F.col("id") == 0).orderBy("rank").collect()]
+    assert got == [(1, 2**63 - 1), (2, -(2**63))]
+
+
 @pytest.mark.parametrize("letters", [1, 2, 200])
 def test_suffix_array(letters):
     draw = np.random.default_rng(letters)
@@ -127,6 +141,27 @@ def test_repeated_passages(spark, scratch, monkeypatch, crowd):
     assert [tuple(r)[1:] for r in got] == list(digest(texts))
 
 
+def test_passages_are_found_whatever_the_ids(spark, scratch):
+    draw = random.Random(8)
+    prose = lambda n: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+    passage = prose(60)
+    # made-up documents: two without an id share a passage, two different texts have one id
+    rows = [(None, passage + prose(9)), (None, prose(9) + passage), (1, prose(70)), (1, passage), (1, None)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = Counter(tuple(r)[1:] for r in queries.repeated_passages(spark, scratch).collect())
+    assert got == Counter(digest([t for _, t in rows]))
+
+
+def test_language_stage_keeps_documents_and_columns(spark):
+    docs = spark.createDataFrame(
+        [(1, "good words", "a", 0.5), (2, "gute worte", "b", 0.7), (3, "12 ?", "c", 0.1), (4, None, "d", 0.2)],
+        "doc_id bigint, text string, repeats string, score double",
+    ).select("doc_id", "text", F.lit(None).cast("string").alias("lang"), F.lit("s").alias("source"), F.lit(9).alias("n_chars"), "repeats", "score")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "").persist()
+    assert {(r.doc_id, r.lang, r.repeats, r.score) for r in docs.collect()} == {(1, None, "a", 0.5), (2, None, "b", 0.7)}
+
+
 def test_repeated_rows_and_missing_ids_pass_all_stages(spark):
     draw = random.Random(4)
     text = lambda: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(60))

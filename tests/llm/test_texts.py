@@ -45,7 +45,7 @@ def test_held_out_languages_are_found(spark, sf001):
 
 
 def test_languages_of_odd_documents(odd_docs, no_docs):
-    model = fit_languages(odd_docs.withColumn("lang", F.when(F.col("doc_id") == 7, "de").when(F.col("doc_id") == 8, "en")), "doc_id", "text", "lang")
+    model = fit_languages(odd_docs.withColumn("lang", F.when(F.col("doc_id") == 7, "de").when(F.col("doc_id") == 8, "en")), "text", "lang")
     rows = {r.doc_id: r for r in identify_languages(odd_docs, "text", model).collect()}
     assert [rows[i].lang_pred for i in (0, 1, 2, 3, 7, 9)] == ["und"] * 4 + ["de", "en"]
     assert all(0 <= r.score <= 1 for r in rows.values()) and rows[11].text.startswith("ünï")
@@ -129,7 +129,7 @@ def test_held_out_toxicity(spark, data_root):
 
 def test_words_encode_like_whole_texts():
     tokenizer, encoder = Tokenizer.from_str(read_vocabulary()), WordEncoder(read_vocabulary())
-    texts = ["a<|endoftext|> b", "it's don't IT'S", "é́ ÀB\tc\x0bd", "ΑΣ ΣΑΣ İ", "\x00a\x01", "12a3.4 $%&x_y", "a.b,c...d.) x?!", "ªb. ﬁ µm ſt."]
+    texts = ["a<|endoftext|> b", "it's don't IT'S", "é́ ÀB\tc\x0bd", "ΑΣ ΣΑΣ İ", "VALİ, İ. aİ!b", "\x00a\x01", "12a3.4 $%&x_y", "a.b,c...d.) x?!", "ªb. ﬁ µm ſt."]
     ids, starts = encoder.encode(pa.array([None, *texts, ""]))
     for i, text in enumerate(texts, 1):
         assert ids[starts[i] : starts[i + 1]].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
