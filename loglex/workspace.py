@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
@@ -35,6 +37,28 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+# Paths given out inside each open ``temporary_tables`` block.
+_temporary: list[list[str]] = []
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under :func:`work_root` for one run of one job."""
-    return f"{work_root(spark)}/loglex/{name}-{uuid.uuid4().hex}"
+    path = f"{work_root(spark)}/loglex/{name}-{uuid.uuid4().hex}"
+    if _temporary:
+        _temporary[-1].append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what was written to the paths that :func:`fresh_path` gave out inside the block when it ends.
+
+    For steps whose intermediate tables nobody needs once their result is stored.
+    """
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for path in _temporary.pop():
+            where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
