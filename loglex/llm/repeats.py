@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loglex.llm.batches import with_computed
 from loglex.llm.suffixes import repeated_starts
-from loglex.workspace import fresh_path
+from loglex.workspace import fresh_path, temporary_tables
 
 LENGTH = 200
 ANCHOR = 96
@@ -270,11 +270,10 @@ def cut_spans(data: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 def with_repeats(df: DataFrame, key: str, text: str, length: int = LENGTH) -> DataFrame:
     """Add ``repeats``, the list of ranges from :func:`repeated_spans`, to every row of ``df``; null for none."""
-    spans = repeated_spans(df, key, text, length)
     path = fresh_path(df.sparkSession, "repeats")
-    spans.groupBy(F.col(key).alias("_key")).agg(F.collect_list(F.struct("start", "stop")).alias("repeats")).write.parquet(
-        path
-    )
+    with temporary_tables(df.sparkSession):
+        spans = repeated_spans(df, key, text, length).groupBy(F.col(key).alias("_key"))
+        spans.agg(F.collect_list(F.struct("start", "stop")).alias("repeats")).write.parquet(path)
     found = df.sparkSession.read.parquet(path)
     return df.drop("repeats").join(found, F.col(key) == F.col("_key"), "left").drop("_key")
 

@@ -39,11 +39,12 @@ class WordEncoder:
     The vocabulary drops white space and no token crosses it, so a text's ids
     are those of its chunks in a row. Arrow splits a batch of texts and
     numbers its distinct chunks; the tokenizer sees only chunks that are not
-    remembered from earlier batches. Once ``REMEMBERED`` chunks are held, the
+    remembered from earlier batches. Once ``remembered`` chunks are held, the
     memory starts anew.
     """
 
-    def __init__(self, vocabulary: str) -> None:
+    def __init__(self, vocabulary: str, remembered: int = REMEMBERED) -> None:
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
@@ -68,7 +69,7 @@ class WordEncoder:
         spaced = pc.replace_substring_regex(spaced, r"([^\PL\x{0130}])([.,;:!?])", r"\1 \2")
         lists = pc.split_pattern(spaced, " ")
         chunks = lists.flatten().dictionary_encode()
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.clear()
         known, found = self.known, []
         for chunk in chunks.dictionary.to_pylist():
@@ -97,7 +98,7 @@ class WordEncoder:
         return pool[at], ends[starts]
 
 
-def token_counter(vocabulary: str) -> Callable[[pa.StringArray], tuple[np.ndarray]]:
+def token_counter(vocabulary: str, remembered: int = REMEMBERED) -> Callable[[pa.StringArray], tuple[np.ndarray]]:
     """A function from texts to their numbers of tokens."""
-    encoder = WordEncoder(vocabulary)
+    encoder = WordEncoder(vocabulary, remembered)
     return lambda texts: (encoder.count(texts),)
