@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from loglex.workspace import fresh_path
 
 PIVOTS = 16
 BLOCK_ROWS = 50_000
+SLACK = 1e-9
 
 
-def _matrix(column: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as rows."""
-    values = column.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(column), -1).astype(np.float64)
+def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Vectors of ``width`` components as rows."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), width).astype(np.float64)
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -28,163 +31,191 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T
 
 
-def _classes(rows: DataFrame, key: str, vector: str, is_query: Column, k: int, scale: int) -> DataFrame:
-    """Distinct scaled vectors with their ``k + 1`` smallest keys.
+def _highest(scores: np.ndarray, n: int) -> np.ndarray:
+    """Places of the ``n`` highest scores, the first places among equal ones."""
+    if len(scores) <= n:
+        return np.arange(len(scores))
+    last = np.partition(scores, -n)[-n]
+    above = np.flatnonzero(scores > last)
+    return np.concatenate([above, np.flatnonzero(scores == last)[: n - len(above)]])
 
-    More equal vectors than that can't appear in one result, so a vector that
-    fills a third of the table costs no more than any other.
-    """
-    usable = F.col(vector).isNotNull() & F.forall(
+
+def _scaled_rows(rows: DataFrame, key: str, vector: str, is_query: Column, scale: int) -> DataFrame:
+    """Distinct pairs of key and integer vector, with ``asked`` for queries."""
+    usable = F.col(key).isNotNull() & F.forall(
         F.col(vector), lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False))
     )
     scaled = F.transform(vector, lambda x: F.floor(F.lit(float(scale)) * x.cast("double")).cast("bigint"))
     good = rows.where(usable).select(F.col(key).cast("bigint").alias("id"), scaled.alias("v"), is_query.alias("q"))
-    order = Window.partitionBy("v").orderBy("id")
-    few = good.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)
-    asked = good.where("q").select(F.col("v").alias("w")).distinct().withColumn("asked", F.lit(True))
-    return (
-        few.groupBy("v")
-        .agg(F.min("id").alias("class"), F.sort_array(F.collect_list("id")).alias("ids"))
-        .join(asked, F.col("v") == F.col("w"), "left")
-        .select("class", "ids", "v", F.coalesce("asked", F.lit(False)).alias("asked"))
-    )
+    return good.groupBy("id", "v").agg(F.coalesce(F.bool_or("q"), F.lit(False)).alias("asked"))
+
+
+@dataclass(frozen=True)
+class Bounds:
+    """What the cells' summaries say about scores; a few numbers per cell.
+
+    ``radius`` holds the largest distance of a query from its pivot and
+    ``reach`` that of any row. ``floor`` is a score that ``k + 1`` keys are
+    sure to reach for each query of a cell.
+    """
+
+    pivots: np.ndarray
+    radius: np.ndarray
+    reach: np.ndarray
+    floor: np.ndarray
+
+    @classmethod
+    def of(cls, pivots: np.ndarray, radius: np.ndarray, reach: np.ndarray, nearest: list[Row], k: int) -> Bounds:
+        """Bounds from ``nearest``, the rows closest to the pivot of each data cell.
+
+        For a query of cell ``i`` and a row at distance ``d`` from pivot ``j``,
+        the score is at least ``pi . pj - ri * |pj| - (|pi| + ri) * d``.
+        """
+        size = np.linalg.norm(pivots, axis=1)
+        best = {}
+        for row in nearest:
+            middle = pivots @ pivots[row["cell"]]
+            spread = radius * size[row["cell"]] + (size + radius) * row["far"]
+            low = middle - spread - SLACK * (np.abs(middle) + spread + 1)
+            best[row["id"]] = np.maximum(best.get(row["id"], -np.inf), low)
+        if len(best) > k:
+            return cls(pivots, radius, reach, np.sort(np.stack(list(best.values())), axis=0)[-k - 1])
+        return cls(pivots, radius, reach, np.full(len(pivots), -np.inf))
+
+    def _may_reach(self, middle: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        return middle + spread + SLACK * (np.abs(middle) + spread + 1) >= self.floor
+
+    def open_cells(self) -> np.ndarray:
+        """Data cell by query cell: whether any row of the one may be among the best of the other."""
+        size = np.linalg.norm(self.pivots, axis=1)
+        spread = np.outer(size, self.radius) + np.outer(self.reach, size + self.radius)
+        return self._may_reach(self.pivots @ self.pivots.T, spread)
+
+    def wanted(self, x: np.ndarray) -> np.ndarray:
+        """Row by query cell: whether the row may be among the best of the cell's queries."""
+        return self._may_reach(x @ self.pivots.T, np.linalg.norm(x, axis=1)[:, None] * self.radius)
 
 
 def nearest_vectors(
-    rows: DataFrame, key: str, vector: str, is_query: Column, k: int = 10, scale: int = 1024, pivots: int = PIVOTS
+    rows: DataFrame,
+    key: str,
+    vector: str,
+    is_query: Column,
+    k: int = 10,
+    scale: int = 1024,
+    pivots: int = PIVOTS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The ``k`` rows with the highest inner product for every row that ``is_query`` marks.
 
     Components are scaled and floored to integers first. Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller key, and
-    a query never finds itself. Vectors that are null or hold a null, NaN or
-    infinite component take no part; shorter ones are filled with zeros.
-    Scores beyond 64 bits are given as the nearest number that fits.
-
-    1. ``pivots`` vectors, a bounded sample, split the queries into cells: a
-       query belongs to its nearest pivot ``p``, and the cell's radius ``r``
-       is the largest such distance.
-    2. For any query of a cell, the score of ``x`` lies within ``r * |x|`` of
-       ``p . x``. The ``k + 1`` best lower ends over all rows give a score that
-       every query of the cell is sure to reach.
-    3. A row is copied to a cell only if its upper end reaches that score.
-    4. Each cell is solved by itself, in blocks of about ``BLOCK_ROWS`` rows,
-       and the blocks' best are merged.
+    a query never finds its own key. Rows without a key and vectors that are
+    null or hold a null, NaN or infinite component take no part; shorter
+    vectors are filled with zeros. A row stored twice counts once. A key with
+    several vectors stands for several rows, and as a query for the best ``k``
+    over all of them. Scores beyond 64 bits are given as the nearest number
+    that fits.
+
+    1. ``pivots`` vectors, a bounded sample, split queries and data into
+       cells: a vector belongs to its nearest pivot.
+    2. Each cell is summed up by its radius, the radius of its queries and the
+       ``k + 1`` rows closest to its pivot. From these alone follows a score
+       that every query of a cell is sure to reach, and which data cells can
+       hold a row that reaches it.
+    3. A row of such a cell is copied to the queries only if its own bound,
+       from its product with their pivot, reaches that score.
+    4. Queries and copies meet in blocks of about ``block_rows`` rows on
+       either side, and the blocks' best are merged.
     """
     spark = rows.sparkSession
     path = fresh_path(spark, "vectors")
-    _classes(rows, key, vector, is_query, k, scale).write.parquet(path)
+    _scaled_rows(rows, key, vector, is_query, scale).write.parquet(path)
     stored = spark.read.parquet(path)
-    facts = stored.agg(F.max(F.size("v")).alias("width"), F.count(F.lit(1)).alias("n")).first()
-    width, blocks = facts["width"] or 0, -(-facts["n"] // BLOCK_ROWS) or 1
-    fill = F.array_repeat(F.lit(0).cast("bigint"), F.lit(width) - F.size("v"))
-    vectors = stored.withColumn("v", F.concat("v", fill))
-    sample = vectors.where("asked").orderBy(F.xxhash64("class")).limit(pivots).select("v").collect()
-    centres = np.array([r["v"] for r in sample], dtype=np.float64).reshape(len(sample), width)
+    width = stored.agg(F.max(F.size("v"))).first()[0] or 0
+    filled = F.concat("v", F.array_repeat(F.lit(0).cast("bigint"), F.lit(width) - F.size("v")))
+    vectors = stored.withColumn("v", filled)
+    sample = vectors.orderBy(F.xxhash64("v"), "id").limit(pivots).select("v").collect()
+    centres = np.unique(np.array([r["v"] for r in sample], dtype=np.float64).reshape(len(sample), width), axis=0)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = _matrix(batch.column(1))
+            x = _matrix(batch.column("v"), width)
             far = np.stack([np.linalg.norm(x - c, axis=1) for c in centres], axis=1)
-            cell = far.argmin(axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(cell, pa.int32()), pa.array(far.min(axis=1))],
-                ["class", "v", "cell", "far"],
-            )
+            columns = [*batch.columns, pa.array(far.argmin(axis=1), pa.int32()), pa.array(far.min(axis=1))]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "cell", "far"])
 
     path = fresh_path(spark, "cells")
-    vectors.where("asked").select("class", "v").mapInArrow(
-        assign, "class bigint, v array<bigint>, cell int, far double"
-    ).write.parquet(path)
-    queries = spark.read.parquet(path)
-    radius = np.full(len(centres), -1.0)
-    for row in queries.groupBy("cell").agg(F.max("far").alias("far")).collect():
-        radius[row["cell"]] = row["far"]
-    live = np.flatnonzero(radius >= 0)
-    slack = 1e-9
-
-    def ends(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Lowest and highest possible score of each row for the queries of each live cell."""
-        middle = x @ centres[live].T
-        spread = np.linalg.norm(x, axis=1)[:, None] * radius[live] * (1 + slack) + slack * np.abs(middle) + slack
-        return middle - spread, middle + spread
-
-    def lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((k + 1, len(live)), -np.inf)
-        for batch in batches:
-            low = np.repeat(ends(_matrix(batch.column(0)))[0], batch.column(1).to_numpy(), axis=0)
-            best = np.sort(np.concatenate([best, low]), axis=0)[-k - 1 :]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.tile(live, k + 1), pa.int32()), pa.array(best.ravel())], ["cell", "low"]
-        )
-
-    best = Window.partitionBy("cell").orderBy(F.desc("low"))
-    reached = (
-        vectors.select("v", F.size("ids").alias("n"))
-        .mapInArrow(lower, "cell int, low double")
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") == k + 1)
+    vectors.mapInArrow(assign, "id bigint, v array<bigint>, asked boolean, cell int, far double").write.parquet(path)
+    cells = spark.read.parquet(path)
+
+    # summaries: a few numbers per cell
+    count, asked_count = np.zeros(len(centres), int), np.zeros(len(centres), int)
+    reach, radius = np.zeros(len(centres)), np.zeros(len(centres))
+    summary = cells.groupBy("cell").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("asked").alias("asked"),
+        F.max("far").alias("reach"),
+        F.coalesce(F.max(F.when(F.col("asked"), F.col("far"))), F.lit(0.0)).alias("radius"),
     )
-    floor = np.full(len(centres), -np.inf)
-    for row in reached.collect():
-        floor[row["cell"]] = row["low"]
+    for row in summary.collect():
+        c = row["cell"]
+        count[c], asked_count[c], reach[c], radius[c] = row["n"], row["asked"], row["reach"], row["radius"]
+    closest = Window.partitionBy("cell").orderBy("far", "id")
+    nearest = cells.select("id", "cell", "far").withColumn("place", F.row_number().over(closest))
+    bounds = Bounds.of(centres, radius, reach, nearest.where(F.col("place") <= k + 1).collect(), k)
+    open_cells = bounds.open_cells()
+
+    blocks = max(1, -(-int(count.sum()) // block_rows))
+    parts = -(-asked_count // block_rows)
+    cell_of = np.repeat(np.arange(len(centres)), parts)
+    first_part = np.cumsum(parts) - parts
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, cell = np.nonzero(ends(_matrix(batch.column(1)))[1] >= floor[live])
-            taken = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays(
-                [*taken.columns, pa.array(live[cell], pa.int32())], ["ids", "v", "block", "cell"]
-            )
-
-    block = F.pmod(F.xxhash64("class"), F.lit(blocks)).cast("int")
-    copies = vectors.select("ids", "v", block.alias("block")).mapInArrow(
-        copy, "ids array<bigint>, v array<bigint>, block int, cell int"
+            wanted = bounds.wanted(_matrix(batch.column("v"), width)) & open_cells[batch.column("cell").to_numpy()]
+            row, part = np.nonzero(wanted[:, cell_of])
+            taken = batch.select(["id", "v", "block"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(part, pa.int32())], ["id", "v", "block", "part"])
+
+    def dealt(n: int | Column) -> Column:
+        return F.pmod(F.xxhash64("id", "v"), n).cast("int")
+
+    copies = cells.select("id", "v", "cell", dealt(F.lit(blocks)).alias("block")).mapInArrow(
+        copy, "id bigint, v array<bigint>, block int, part int"
+    )
+    of_cell = [F.array(*[F.lit(int(n)) for n in numbers])[F.col("cell")] for numbers in (first_part, parts)]
+    asked = cells.where("asked").select(
+        "id",
+        "v",
+        (of_cell[0] + dealt(of_cell[1])).alias("part"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
     )
-    asked = queries.select("class", "v", "cell", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
     def solve(left: pa.Table, right: pa.Table) -> pa.Table:
-        out = {"class": [], "vec_id": [], "score": []}
+        out = {"query_id": [], "vec_id": [], "score": []}
         if left.num_rows and right.num_rows:
-            x = _matrix(right["v"].combine_chunks())
-            lists = right["ids"].combine_chunks()
-            ids = lists.flatten().to_numpy()
-            owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            q, names = _matrix(left["v"].combine_chunks()), left["class"].to_numpy()
+            right = right.sort_by("id")
+            x, ids = _matrix(right["v"], width), right["id"].to_numpy()
+            q, names = _matrix(left["v"], width), left["id"].to_numpy()
+            own = np.searchsorted(ids, names, "right") - np.searchsorted(ids, names, "left")
             for first in range(0, len(q), 256):
-                for name, scores in zip(names[first : first + 256], _products(q[first : first + 256], x), strict=True):
-                    own = scores[owner]
-                    if len(own) > k + 1:
-                        near = np.flatnonzero(own >= np.sort(own)[-k - 1])
-                    else:
-                        near = np.arange(len(own))
-                    near = near[np.lexsort((ids[near], -own[near]))][: k + 1]
-                    out["class"] += [name] * len(near)
+                for i, scores in enumerate(_products(q[first : first + 256], x), first):
+                    near = _highest(scores, k + own[i])
+                    near = near[ids[near] != names[i]]
+                    out["query_id"] += [names[i]] * len(near)
                     out["vec_id"] += ids[near].tolist()
-                    out["score"] += [min(max(int(s), -(2**63)), 2**63 - 1) for s in own[near]]
+                    out["score"] += [min(max(int(s), -(2**63)), 2**63 - 1) for s in scores[near]]
         return pa.table({n: pa.array(v, pa.int64()) for n, v in out.items()})
 
     solved = (
-        asked.groupBy("cell", "block")
-        .cogroup(copies.groupBy("cell", "block"))
-        .applyInArrow(solve, "class bigint, vec_id bigint, score bigint")
+        asked.groupBy("part", "block")
+        .cogroup(copies.groupBy("part", "block"))
+        .applyInArrow(solve, "query_id bigint, vec_id bigint, score bigint")
     )
-    top = Window.partitionBy("class").orderBy(F.desc("score"), "vec_id")
-    found = solved.withColumn("place", F.row_number().over(top)).where(F.col("place") <= k + 1).drop("place")
-
-    scaled = _classes_of_queries(rows, key, vector, is_query, scale)
-    named = scaled.join(stored.where("asked").select("class", "v"), "v").select("query_id", "class")
-    final = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        named.join(found, "class")
-        .where("vec_id != query_id")
-        .withColumn("rank", F.row_number().over(final))
+        solved.withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
-
-
-def _classes_of_queries(rows: DataFrame, key: str, vector: str, is_query: Column, scale: int) -> DataFrame:
-    """Scaled vectors of the query rows; unusable ones match no class."""
-    scaled = F.transform(vector, lambda x: F.floor(F.lit(float(scale)) * x.cast("double")).cast("bigint"))
-    return rows.where(is_query).select(F.col(key).alias("query_id"), scaled.alias("v"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from loglex.llm import queries, repeats, simhash
 from loglex.llm.components import connected_components
-from loglex.llm.nearest import nearest_vectors
+from loglex.llm.nearest import Bounds, nearest_vectors
 from loglex.llm.simhash import BKTree, fingerprint, near_duplicates, near_links
 from loglex.llm.suffixes import suffix_array
 
@@ -95,10 +95,34 @@ def test_nearest_vectors(spark):
         want |= {(q, r, i, -s) for r, (s, i) in enumerate(best, 1)}
     got = nearest_vectors(frame, "id", "v", F.col("id") % 50 == 0, pivots=4).collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want)
+    small = nearest_vectors(frame, "id", "v", F.col("id") % 50 == 0, pivots=4, block_rows=150).collect()
+    assert {tuple(r) for r in small} == want and len(small) == len(want)
     few = nearest_vectors(frame.limit(3), "id", "v", F.col("id") == 0)
     assert few.count() == 2 and nearest_vectors(frame.limit(0), "id", "v", F.col("id") == 0).collect() == []
 
 
+def test_bounds_keep_what_can_win_and_leave_far_cells_out():
+    draw = np.random.default_rng(4)
+    pivots = 9000 * np.eye(8)
+    cell = np.arange(800) % 8
+    rows = np.floor(pivots[cell] + draw.normal(size=(800, 8)) * 40)
+    far = np.linalg.norm(rows - pivots[cell], axis=1)
+    reach = np.array([far[cell == c].max() for c in range(8)])
+    nearest = [{"id": i, "cell": c, "far": far[i]} for c in range(8) for i in np.flatnonzero(cell == c)[:11]]
+    bounds = Bounds.of(pivots, reach, reach, nearest, k=10)
+    assert (bounds.open_cells() == np.eye(8, dtype=bool)).all()
+    wanted = bounds.wanted(rows)
+    for q in range(800):
+        assert wanted[np.argsort(-(rows @ rows[q]))[:11], cell[q]].all()
+
+
+def test_nearest_vectors_of_repeated_and_missing_keys(spark):
+    rows = [(0, [1.0]), (0, [1.0]), (0, [2.0, 0.0]), (1, [3.0]), (1, [3.0]), (2, [1.0]), (2, [4.0]), (None, [9.0]), (3, [])]
+    frame = spark.createDataFrame(rows, "id int, v array<double>")
+    got = nearest_vectors(frame, "id", "v", F.col("id") == 0, k=3, scale=1).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(2, 8), (1, 6), (2, 4)]
+
+
 def test_scores_beyond_64_bits_take_the_nearest_number(spark):
     frame = spark.createDataFrame([(0, [5e6] * 3), (1, [5e6] * 3), (2, [-5e6] * 3)], "id int, v array<double>")
     got = [(r.vec_id, r.score) for r in nearest_vectors(frame, "id", "v", F.col("id") == 0).orderBy("rank").collect()]
