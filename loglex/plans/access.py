@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loglex.functions.logfields import LENIENT_FIELDS, clf_wall_clock, iso_weekday
@@ -354,116 +354,69 @@ def _ranked(counts: DataFrame, key: str, count_col: str, n: int) -> DataFrame:
     return rank_counts(c, key, n)
 
 
-# Groupings of the shared aggregate, by the columns that form each one.
-GROUPINGS = {
-    "by_endpoint": ("endpoint",),
-    "by_host": ("host",),
-    "not_found_hour_year": ("nf_hour", "nf_year"),
-    "by_status": ("status",),
-    "size_stats": (),
-    "weekday_endpoint": ("day_of_week", "endpoint"),
-}
-_GROUP_COLS = ("endpoint", "host", "nf_hour", "nf_year", "status", "day_of_week")
-
-
-def _grouping_id(cols: tuple[str, ...]) -> int:
-    """Spark's ``grouping_id()`` of a grouping set: one bit per grouping column not in it, first column highest."""
-    n = len(_GROUP_COLS)
-    return sum(1 << (n - 1 - i) for i, c in enumerate(_GROUP_COLS) if c not in cols)
-
-
-def shared_aggregate(logs: DataFrame) -> DataFrame:
-    """One grouping-sets aggregation over the clean log for all reports but the daily ones.
-
-    Grouping sets per endpoint, per host, per hour and year of 404s, per
-    status, over everything (size statistics) and per weekday and endpoint
-    are computed in one scan and one shuffle: Spark expands each row once
-    per set and aggregates partially before the shuffle, so a hot host or
-    endpoint is combined inside each task. ``gid`` tells the sets apart.
-    The hour and year are set only on timed 404 rows and the weekday only
-    on timed rows; other rows fall into a null group of that set, which the
-    readers drop.
-    """
-    status, t = F.col("status"), F.col("time")
-    timed = t.isNotNull()
-    rows = logs.select(
-        "endpoint", "host", "status", "content_size",
-        F.when(timed & (status == 404), F.hour(t)).alias("nf_hour"),
-        F.when(timed & (status == 404), F.year(t)).alias("nf_year"),
-        F.when(timed, iso_weekday(t)).alias("day_of_week"),
-    )
-    c = F.col("content_size")
-    return rows.groupingSets([list(g) for g in GROUPINGS.values()], *_GROUP_COLS).agg(
-        F.grouping_id().alias("gid"),
+def endpoint_rollup(logs: DataFrame) -> DataFrame:
+    """Requests, failures, 404s and bytes per endpoint and ISO weekday (null without a time)."""
+    status = F.col("status")
+    return logs.groupBy(iso_weekday(F.col("time")).alias("day_of_week"), "endpoint").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(status != 200).alias("non_ok"),
         F.count_if(status == 404).alias("not_found"),
-        F.sum(c.cast("decimal(38,0)")).alias("bytes"),
-        F.min(c).alias("min_"),
-        F.max(c).alias("max_"),
-        F.avg(c).alias("mean_"),
-        F.stddev_samp(c).alias("std_"),
-        F.count(c).alias("count_content_size"),
+        F.sum(F.col("content_size").cast("decimal(38,0)")).alias("bytes"),
     )
 
 
-def daily_aggregate(logs: DataFrame) -> DataFrame:
-    """Per day of month of timed requests: requests, distinct hosts and 404s.
+def host_rollup(logs: DataFrame) -> DataFrame:
+    """Requests and 404s per host and date (null without a time).
 
-    Kept apart from :func:`shared_aggregate` because a distinct count there
-    would be computed for every grouping set.
+    Distinct hosts of a date are its rows here, so no report needs to compare
+    the hosts of all requests again.
     """
-    status = F.col("status")
-    return (
-        logs.where(F.col("time").isNotNull())
-        .groupBy(F.dayofmonth("time").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("total_reqs"),
-            F.count_distinct("host").alias("total_hosts"),
-            F.count_if(status == 404).alias("not_found"),
-        )
+    return logs.groupBy(F.to_date("time").alias("date"), "host").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == 404).alias("not_found")
     )
 
 
-def date_aggregate(logs: DataFrame) -> DataFrame:
-    """Per calendar date of timed requests: requests, distinct hosts and requests per host."""
-    return reports.daily_requests_per_host(logs, "date")
-
-
-def _grouping(shared: DataFrame, name: str) -> DataFrame:
-    return shared.where(F.col("gid") == _grouping_id(GROUPINGS[name]))
+def outcome_rollup(logs: DataFrame) -> DataFrame:
+    """Requests per status; those of timed 404s also per ``hour`` and ``year``, which are null elsewhere."""
+    missing = F.col("time").isNotNull() & (F.col("status") == 404)
+    return logs.groupBy(
+        "status", F.when(missing, F.hour("time")).alias("hour"), F.when(missing, F.year("time")).alias("year")
+    ).agg(F.count(F.lit(1)).alias("count"))
 
 
 def analysis_reports(logs: DataFrame, store=None) -> DataFrame:
     """Every report of the batch analysis in one long table ``report, key, value``.
 
-    All reports are read off :func:`shared_aggregate`, :func:`daily_aggregate`
-    and :func:`date_aggregate`. ``store(name, df) -> DataFrame`` should write
-    each aggregate and return the stored copy: then the clean log is scanned
-    three times in all and the reports read the small stored tables. Without
-    ``store`` the plan stays lazy, and Catalyst prunes each report's copy of
-    the aggregates separately, so each report scans the log again. Either
-    way the rows equal those of the separate report functions in
+    All reports but the size statistics are read off :func:`endpoint_rollup`,
+    :func:`host_rollup` and :func:`outcome_rollup`. ``store(name, df) ->
+    DataFrame`` should write each rollup and return the stored copy: then the
+    clean log is scanned four times in all and the reports read the small
+    stored tables. Without ``store`` the plan stays lazy, and Catalyst prunes
+    each report's copy of the rollups separately, so each report scans the log
+    again. Either way the rows equal those of the separate report functions in
     :mod:`loglex.operators.reports`.
     """
-    shared, by_day, by_date = shared_aggregate(logs), daily_aggregate(logs), date_aggregate(logs)
+    endpoints, hosts, outcomes = endpoint_rollup(logs), host_rollup(logs), outcome_rollup(logs)
     if store is not None:
-        shared, by_day, by_date = store("shared", shared), store("daily", by_day), store("dates", by_date)
-    by_endpoint = _grouping(shared, "by_endpoint")
-    by_host = _grouping(shared, "by_host")
-    by_status = _grouping(shared, "by_status").select("status", F.col("requests").alias("count"))
-    nf_hour_year = (
-        _grouping(shared, "not_found_hour_year")
-        .where(F.col("nf_hour").isNotNull())
-        .select(F.col("nf_hour").alias("hour"), F.col("nf_year").alias("year"), F.col("requests").alias("count"))
+        endpoints, hosts, outcomes = store("endpoints", endpoints), store("hosts", hosts), store("outcomes", outcomes)
+
+    def total(*names: str) -> list[Column]:
+        return [F.sum(n).alias(n) for n in names]
+
+    by_endpoint = endpoints.groupBy("endpoint").agg(*total("requests", "non_ok", "not_found", "bytes"))
+    weekday_counts = endpoints.where(F.col("day_of_week").isNotNull()).select(
+        "day_of_week", "endpoint", F.col("requests").alias("count")
     )
-    nf_year = nf_hour_year.groupBy("year").agg(F.sum("count").alias("count"))
-    size_stats = _grouping(shared, "size_stats")
-    weekday_counts = (
-        _grouping(shared, "weekday_endpoint")
-        .where(F.col("day_of_week").isNotNull())
-        .select("day_of_week", "endpoint", F.col("requests").alias("count"))
+    by_host = hosts.groupBy("host").agg(*total("requests", "not_found"))
+    timed = hosts.where(F.col("date").isNotNull())
+    by_date = timed.groupBy("date").agg(F.sum("requests").alias("total_reqs"), F.count("host").alias("total_hosts"))
+    by_day = timed.groupBy(F.dayofmonth("date").alias("day")).agg(
+        F.sum("requests").alias("total_reqs"), F.count_distinct("host").alias("total_hosts"), *total("not_found")
     )
+    by_status = outcomes.groupBy("status").agg(*total("count"))
+    nf_hour_year = outcomes.where(F.col("hour").isNotNull())
+    nf_year = nf_hour_year.groupBy("year").agg(*total("count"))
+    size_stats = reports.content_size_stats(logs)
 
     parts = [
         _long(size_stats.select(F.inline(F.array(*[
@@ -518,7 +471,7 @@ def analysis_reports(logs: DataFrame, store=None) -> DataFrame:
 
 
 def access_log_analysis(spark: SparkSession, tables: str) -> DataFrame:
-    """Clean the access log once into a stored table, store the shared aggregates, then read every report off them."""
+    """Clean the access log once into a stored table, store its rollups, then read every report off them."""
     run = prepare_clean_log(access_lines(spark, tables), fresh_path(spark, "clean_log"))
     audits = run.null_profile.select(
         F.lit("null_profile").alias("report"),
