@@ -1,12 +1,12 @@
-"""How visitors move through a site: pages opened in one visit, and pages that others lead to.
+"""How visitors move through a site: pages opened in one visit, pages that others lead to, and where visitors leave.
 
-Both reports read the requests of :func:`loglex.operators.visits.numbered_requests`,
+All reports read the requests of :func:`loglex.operators.visits.numbered_requests`,
 stored once. Requests without an endpoint should be left out before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -117,3 +117,51 @@ def page_importance(
         if (facts_now["change"] or 0.0) <= tolerance:
             break
     return ranks.select("endpoint", "moves_in", "importance")
+
+
+def common_path(moves: DataFrame, length: int = 4) -> list[str]:
+    """The path that starts with the commonest move and goes on by the commonest move to a page not yet on it."""
+    order = [F.desc("moves"), "source", "target"]
+    first = moves.orderBy(*order).first()
+    path = [first["source"], first["target"]] if first else []
+    while path and len(path) < length:
+        onward = moves.where((F.col("source") == path[-1]) & ~F.col("target").isin(path)).orderBy(*order).first()
+        if onward is None:
+            break
+        path.append(onward["target"])
+    return path[:length]
+
+
+def session_funnel(requests: DataFrame, steps: Sequence[str], store: Store, minutes: int = 30) -> DataFrame:
+    """How many sessions open the pages ``steps`` one after the other, other pages in between allowed.
+
+    Returns one row per step: ``step`` from 1, ``endpoint``, ``sessions`` that
+    came so far, ``share`` of those that opened the first page and ``left``,
+    the sessions that went no further. Shares are null if none opened it.
+    Per session only the earliest place of each step is kept, so a crawler's
+    long session is reduced inside each task; one number per step reaches the
+    driver.
+    """
+    schema = "step int, endpoint string, sessions bigint, share double, left bigint"
+    spark = requests.sparkSession
+    if not steps:
+        return spark.createDataFrame([], schema)
+    pieces = session_pieces(requests, minutes).select("host", "hour", F.col("piece").alias("run"), "session")
+    on_path = store(
+        "path-requests",
+        requests.where(F.col("endpoint").isin(list(steps)))
+        .join(pieces, ["host", "hour", "run"])
+        .select("host", "session", "endpoint", "place"),
+    )
+    counts, reached = [], None
+    for endpoint in steps:
+        opened = on_path.where(F.col("endpoint") == endpoint)
+        if reached is not None:
+            opened = opened.join(reached, ["host", "session"]).where("place > reached")
+        reached = store("path-reached", opened.groupBy("host", "session").agg(F.min("place").alias("reached")))
+        counts.append(reached.count())
+    rows = [
+        (i, endpoint, n, n / counts[0] if counts[0] else None, n - after)
+        for i, (endpoint, n, after) in enumerate(zip(steps, counts, [*counts[1:], 0], strict=True), 1)
+    ]
+    return spark.createDataFrame(rows, schema)

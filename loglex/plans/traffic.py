@@ -93,3 +93,10 @@ def page_importance(spark: SparkSession, tables: str) -> DataFrame:
     requests = _page_requests(spark, tables)
     moves = storing(spark)("page-moves", navigation.page_moves(requests))
     return navigation.page_importance(requests, moves, storing(spark))
+
+
+def session_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """How many sessions follow the site's commonest path of four pages, and where the others leave it."""
+    requests = _page_requests(spark, tables)
+    moves = storing(spark)("page-moves", navigation.page_moves(requests))
+    return navigation.session_funnel(requests, navigation.common_path(moves), storing(spark))

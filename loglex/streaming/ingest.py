@@ -24,6 +24,8 @@ from loglex.functions.logfields import STRICT_GROUPS, stored_wall_clock
 from loglex.operators.parse import NARROW_FIELDS, parse_strict
 
 END_MARKER = "EOF"
+MESSAGES_PER_BATCH = 50_000_000
+FILES_PER_BATCH = 1_000
 
 
 def read_message_stream(
@@ -36,10 +38,12 @@ def read_message_stream(
 ) -> DataFrame:
     """Subscribe to the log topic from its earliest offset.
 
-    ``fmt="kafka"`` reads ``topic`` from the brokers in ``bootstrap_servers``
-    (``max_per_trigger`` caps offsets per micro-batch); ``fmt="parquet"``
-    treats ``source`` as a folder (or file) of message rows, new files being
-    new messages (``max_per_trigger`` caps files per micro-batch).
+    ``fmt="kafka"`` reads ``topic`` from the brokers in ``bootstrap_servers``;
+    ``fmt="parquet"`` treats ``source`` as a folder (or file) of message rows,
+    new files being new messages. A micro-batch takes at most
+    ``max_per_trigger`` messages of a topic or files of a folder, by default
+    ``MESSAGES_PER_BATCH`` and ``FILES_PER_BATCH``, so a long backlog comes in
+    batches of bounded size; all of it is read.
     """
     if fmt == "kafka":
         reader = (
@@ -47,15 +51,12 @@ def read_message_stream(
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
+            .option("maxOffsetsPerTrigger", max_per_trigger or MESSAGES_PER_BATCH)
         )
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
         return reader.load()
     schema = spark.read.format(fmt).load(source).schema
     reader = spark.readStream.schema(schema).format(fmt)
-    if max_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-    return reader.load(source)
+    return reader.option("maxFilesPerTrigger", max_per_trigger or FILES_PER_BATCH).load(source)
 
 
 def is_end_marker(value: str | Column = "value") -> Column:

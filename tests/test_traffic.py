@@ -129,3 +129,54 @@ def test_moves_reach_over_the_hour(spark):
     logs = spark.createDataFrame(rows, "host string, time timestamp_ntz, endpoint string, log_file string, line_no int")
     moves = navigation.page_moves(visits.numbered_requests(logs)).collect()
     assert {tuple(r) for r in moves} == {("/1", "/2", 1), ("/2", "/3", 1), ("/3", "/4", 1)}
+
+
+def follows(pages, steps):
+    """How many of ``steps`` occur in ``pages`` in this order."""
+    done = 0
+    for page in pages:
+        done += done < len(steps) and page == steps[done]
+    return done
+
+
+def test_funnel_counts_sessions_that_keep_the_order(spark):
+    # made-up visits: one reaches over the hour, one opens the pages in the wrong order, one comes back an hour later
+    visits_of = {
+        "a": [(10, 50, "/in"), (10, 58, "/x"), (11, 5, "/cart"), (11, 6, "/pay")],
+        "b": [(9, 0, "/cart"), (9, 1, "/in"), (9, 2, "/pay")],
+        "c": [(9, 0, "/in"), (10, 0, "/cart")],
+        "d": [(9, 0, "/x"), (9, 1, "/pay")],
+        "e": [(9, 0, "/in"), (9, 0, "/cart"), (9, 0, "/in")],
+    }
+    rows = [
+        (host, dt.datetime(2023, 1, 2, h, m), "f", i, page)
+        for host, seen in visits_of.items()
+        for i, (h, m, page) in enumerate(seen)
+    ]
+    frame = spark.createDataFrame(rows, "host string, time timestamp_ntz, log_file string, line_no int, endpoint string")
+    store = traffic.storing(spark)
+    funnel = lambda steps: [tuple(r) for r in navigation.session_funnel(visits.numbered_requests(frame), steps, store).collect()]
+    assert funnel(["/in", "/cart", "/pay"]) == [(1, "/in", 4, 1.0, 2), (2, "/cart", 2, 0.5, 1), (3, "/pay", 1, 0.25, 1)]
+    assert funnel(["/in", "/in"]) == [(1, "/in", 4, 1.0, 3), (2, "/in", 1, 0.25, 1)]
+    assert funnel(["/none", "/in"]) == [(1, "/none", 0, None, 0), (2, "/in", 0, None, 0)] and funnel([]) == []
+
+
+def test_funnel_of_the_log(spark, sf0001, logs):
+    seen = defaultdict(list)
+    for r in logs:
+        if r.time and r.host and r.endpoint:
+            seen[r.host].append((r.time, r.log_file, r.line_no, r.endpoint))
+    sessions = []
+    for rows in seen.values():
+        last = None
+        for row in sorted(rows):
+            if last is None or row[0] - last > dt.timedelta(minutes=30):
+                sessions.append([])
+            sessions[-1].append(row[3])
+            last = row[0]
+    got = traffic.session_funnel(spark, sf0001).orderBy("step").collect()
+    steps = [r.endpoint for r in got]
+    depth = [follows(pages, steps) for pages in sessions]
+    assert len(set(steps)) == len(steps) >= 2
+    assert [r.sessions for r in got] == [sum(d >= i for d in depth) for i in range(1, len(steps) + 1)]
+    assert sum(r.left for r in got) == got[0].sessions
