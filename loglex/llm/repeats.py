@@ -108,6 +108,26 @@ def _as_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def crowded_keys(rows: DataFrame, key: str) -> list[int]:
+    """Values of ``key`` that hold over a thousandth of all rows each, so a thousand at most.
+
+    Every task summarises its rows in a sketch of fixed size. A value near the limit may be missed.
+    """
+    frequent, n = rows.agg(F.expr(f"approx_top_k(`{key}`, 1000, 20000)"), F.count(F.lit(1))).first()
+    return [item for item, count in frequent if count > max(n / 1000, 1)]
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with ``facts``, which has one row per ``key``.
+
+    Rows with a crowded key stay where they are and get its fact by broadcast,
+    so they never meet in one task. All others are shuffled by ``key``.
+    """
+    crowded = F.col(key).isin(crowded_keys(rows, key))
+    often = rows.where(crowded).join(F.broadcast(facts.where(crowded)), key)
+    return often.unionByName(rows.where(~crowded).join(facts.where(~crowded), key))
+
+
 def repeated_spans(df: DataFrame, key: str, text: str, length: int = LENGTH) -> DataFrame:
     """Byte ranges covered by strings of ``length`` bytes that start anywhere else as well.
 
@@ -156,7 +176,7 @@ def repeated_spans(df: DataFrame, key: str, text: str, length: int = LENGTH) ->
         "all-stretches",
     )
     shared = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    stretches, _ = stored(every.join(shared, "anchor"), "stretches")
+    stretches, _ = stored(join_facts(every, shared, "anchor"), "stretches")
     delete_path(spark, scratch)
     kinds, _ = stored(
         stretches.groupBy("anchor", "whole")
@@ -170,7 +190,7 @@ def repeated_spans(df: DataFrame, key: str, text: str, length: int = LENGTH) ->
 
     open_anchors = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
     asked = (
-        kinds.join(open_anchors.where("kinds > 1 and least = 1"), "anchor")
+        join_facts(kinds, open_anchors.where("kinds > 1 and least = 1"), "anchor")
         .groupBy(F.col("at.id").alias("_id"))
         .agg(
             F.collect_list(
