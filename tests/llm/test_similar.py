@@ -165,6 +165,17 @@ def test_repeated_passages(spark, scratch, monkeypatch, crowd):
     assert [tuple(r)[1:] for r in got] == list(digest(texts))
 
 
+def test_crowded_keys_join_like_all_others(spark):
+    k = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 5_000)
+    rows = spark.range(30_000).select("id", k.alias("a"))
+    facts = spark.range(0, 5_000, 7).select(F.col("id").alias("a"), (F.col("id") * 2).alias("fact"))
+    assert len(repeats.crowded_keys(rows, "a")) == 1
+    assert repeats.crowded_keys(rows.limit(0), "a") == []
+    got = repeats.join_facts(rows, facts, "a").select("id", "fact").collect()
+    want = rows.join(facts, "a").select("id", "fact").collect()
+    assert len(want) > 10_000 and Counter(got) == Counter(want)
+
+
 def test_passages_are_found_whatever_the_ids(spark, scratch):
     draw = random.Random(8)
     prose = lambda n: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
