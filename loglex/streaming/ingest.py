@@ -133,8 +133,9 @@ def keep_updates(totals: DataFrame, path: str, checkpoint: str, available_now: b
     """Append the rows of a running aggregate that each micro-batch changed, tagged with its ``batch_id``, to ``path``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # few keys change at a time (codes, hours), so one file holds them
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("append").parquet(path)
+        # few keys change at a time (codes, hours), so one file holds them; the shuffle leaves the
+        # partitions of the state to tasks of their own, where coalesce would bring all into one
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).repartition(1).write.mode("append").parquet(path)
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

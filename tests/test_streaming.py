@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from loglex.functions.logfields import STRICT_GROUPS
@@ -126,6 +127,17 @@ def test_hourly_errors_over_several_batches_and_a_restart(spark, scratch, topic)
     assert got == {h: (want[h, 0] + want[h, 1] + want[h, 2], want[h, 1] + want[h, 2], want[h, 1]) for h in hours}
 
 
+def test_running_counts_are_updated_by_many_tasks(spark, scratch, topic):
+    folder, rows = topic
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "bigint")
+    counts = ingest.read_message_stream(spark, folder).groupBy("offset").count().withColumn("task", task("offset"))
+    ingest.drain(ingest.keep_updates(counts, f"{scratch}/counts", f"{scratch}/counts_chk"))
+    kept = spark.read.parquet(f"{scratch}/counts")
+    assert {r["offset"]: r["count"] for r in kept.collect()} == Counter(o for _, o, _ in rows)
+    assert kept.select("task").distinct().count() > 1
+    assert len(kept.inputFiles()) == 1
+
+
 def test_resends_are_dropped_across_batches(spark, scratch):
     folder, out, chk = f"{scratch}/resent", f"{scratch}/once", f"{scratch}/once_chk"
     batches = [
