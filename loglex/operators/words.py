@@ -23,6 +23,7 @@ from loglex.functions.text import split_tokens
 from loglex.operators.ranking import count_by, rank_counts, top_k_per_group
 
 LINE_KEYS = ("file_name", "line_no")
+COMMON_WORD = 5_000
 
 
 def tokenize(
@@ -142,24 +143,69 @@ def top_phrases(lines: DataFrame, stop: DataFrame, n: int = 100, col: str = "val
     return counts.orderBy(F.desc("count"), "first_word", "second_word").limit(n)
 
 
-def document_word_counts(docs: DataFrame, stop: DataFrame, key: str = "doc_id", col: str = "text") -> DataFrame:
-    """``key, word, count``: how often each document holds each clean word, stop words left out."""
-    w = docs.select(key, F.explode(split_tokens(col, "clean")).alias("word")).where(F.col("word") != "")
-    return count_by(remove_stop_words(w, stop, "word"), key, "word")
+def repeated_keys(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Values of ``key``, null included, that more than one row has."""
+    return docs.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1).select(key)
 
 
-def distinctive_words(counts: DataFrame, n: int = 10, key: str = "doc_id") -> DataFrame:
+def _row_word_counts(docs: DataFrame, key: str, col: str) -> DataFrame:
+    """``key, word, count`` of the clean words of each row by itself, without a shuffle.
+
+    Sorting a row's words puts equal ones side by side; a count is the way from one start to the next.
+    """
+    words = F.sort_array(F.filter(split_tokens(col, "clean"), lambda t: t != ""))
+    start = lambda word, i: F.when(~word.eqNullSafe(F.get("_words", i - 1)), i)
+    run = lambda i, k: F.struct(
+        F.get("_words", i).alias("word"),
+        (F.coalesce(F.get("_starts", k + 1), F.size("_words")) - i).cast("bigint").alias("count"),
+    )
+    starts = docs.select(key, words.alias("_words")).withColumn(
+        "_starts", F.filter(F.transform("_words", start), lambda i: i.isNotNull())
+    )
+    return starts.select(key, F.explode(F.transform("_starts", run)).alias("_run")).select(key, "_run.*")
+
+
+def document_word_counts(
+    docs: DataFrame, stop: DataFrame, repeated: DataFrame, key: str = "doc_id", col: str = "text"
+) -> DataFrame:
+    """``key, word, count``: how often each document holds each clean word, stop words left out.
+
+    ``repeated`` is a stored :func:`repeated_keys` table. Rows that share a key
+    are one document, and only their counts are shuffled to be added up.
+    """
+    again = F.col(key).eqNullSafe(F.col("_again"))
+    several = repeated.select(F.col(key).alias("_again"))
+    once = _row_word_counts(docs.join(several, again, "left_anti"), key, col)
+    parts = remove_stop_words(_row_word_counts(docs.join(several, again, "left_semi"), key, col), stop, "word")
+    return remove_stop_words(once, stop, "word").unionByName(
+        parts.groupBy(key, "word").agg(F.sum("count").alias("count"))
+    )
+
+
+def document_frequencies(counts: DataFrame) -> DataFrame:
+    """``word, documents``: how many documents of a :func:`document_word_counts` table hold each word."""
+    return counts.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
+
+
+def distinctive_words(counts: DataFrame, frequencies: DataFrame, n: int = 10, key: str = "doc_id") -> DataFrame:
     """The ``n`` words that set each document apart: ``key, word, count, documents, score``.
 
-    ``counts`` is a stored :func:`document_word_counts` table. The score is
-    count times the logarithm of all documents with a word over those with
-    this one (TF-IDF); ties go to the smaller word. Joining the document
-    frequencies shuffles by word, where Spark splits the most common ones;
-    only the ``n`` best words of each document and task go on from there.
+    ``counts`` is a stored :func:`document_word_counts` table, ``frequencies``
+    its stored :func:`document_frequencies`. The score is count times the
+    logarithm of all documents with a word over those with this one (TF-IDF);
+    ties go to the smaller word.
+
+    Most rows hold a common word, one that at least one document in
+    ``COMMON_WORD`` has. There are at most ``COMMON_WORD`` times as many of these
+    as a document has words on average, so their frequencies are broadcast and
+    the rows stay where they are. Only rows with a rarer word are shuffled by
+    it. Of each document and task, the ``n`` best words go on from there.
     """
     documents = max(counts.select(key).distinct().count(), 1)
-    frequency = counts.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
-    scored = counts.join(frequency, "word").withColumn(
+    common = F.col("documents") * COMMON_WORD >= documents
+    often = F.broadcast(frequencies.where(common))
+    rare = counts.join(often, "word", "left_anti").join(frequencies.where(~common), "word")
+    scored = counts.join(often, "word").unionByName(rare).withColumn(
         "score", F.col("count") * F.ln(F.lit(float(documents)) / F.col("documents"))
     )
     best = Window.partitionBy(key).orderBy(F.desc("score"), "word")

@@ -140,9 +140,16 @@ def top_phrases(spark, tables):
 
 def distinctive_words(spark, tables):
     """The ten most distinctive words of every document."""
-    path = fresh_path(spark, "document-word-counts")
-    words.document_word_counts(load(spark, tables, "documents"), stop_list(spark, tables, "raw")).write.parquet(path)
-    return words.distinctive_words(spark.read.parquet(path), 10)
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        path = fresh_path(spark, name)
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
+    docs = load(spark, tables, "documents")
+    repeated = stored(words.repeated_keys(docs), "repeated-documents")
+    counts = stored(words.document_word_counts(docs, stop_list(spark, tables, "raw"), repeated), "document-word-counts")
+    return words.distinctive_words(counts, stored(words.document_frequencies(counts), "document-frequencies"), 10)
 
 
 def word_index(spark, tables):

@@ -1,5 +1,6 @@
 """Word counting against plain-Python counting on made-up lines with awkward separators."""
 
+import math
 import re
 import string
 from collections import Counter
@@ -7,6 +8,7 @@ from collections import Counter
 import pytest
 
 from loglex.operators import words as wd
+from loglex.plans import words as jobs
 from loglex.sources import files
 
 # Made-up text lines; they mix case, glued punctuation and unusual white space.
@@ -128,3 +130,30 @@ def test_parse_stored_counts_odd_lines(spark):
     df = files.parse_word_counts(spark.createDataFrame([(r,) for r in rows], "value string"))
     got = [(r["word"], r["count"]) for r in df.collect()]
     assert got == [("w", 3), ("notab", None), ("w", None), ("w", None), ("w", -2), ("w", 1), ("w", 99999999999)]
+
+
+@pytest.mark.parametrize("common", [wd.COMMON_WORD, 3])
+def test_distinctive_words_keep_rows_with_common_words_in_place(spark, scratch, monkeypatch, common):
+    monkeypatch.setattr(wd, "COMMON_WORD", common)
+    # Ids repeat or are missing: their rows count as one document.
+    rows = [(i % 9 if i % 4 else None, f"{a} {b} {a}") for i, (a, b) in enumerate(zip(LINES, LINES[3:] + LINES[:3]))]
+    rows += [(20 + i, line) for i, line in enumerate(LINES)] + [(50, None)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(w,) for w in STOP], "value string").write.parquet(f"{scratch}/stop_words.parquet")
+    counts = {}
+    for key, text in rows:
+        for token in clean_tokens(text or ""):
+            if token not in STOP:
+                counts.setdefault(key, Counter())[token] += 1
+    held = Counter(w for c in counts.values() for w in c)
+    want = Counter()
+    for key, c in counts.items():
+        best = sorted((-n * math.log(len(counts) / held[w]), w, n) for w, n in c.items())[:10]
+        want.update((key, w, n, held[w]) for _, w, n in best)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = jobs.distinctive_words(spark, scratch)
+        assert Counter(tuple(r)[:4] for r in got.collect()) == want
+        assert "BroadcastHashJoin" in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
