@@ -39,15 +39,16 @@ def taken_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without any language: null texts and texts without a letter.
+    """Set ``lang`` to the language that each text is in, which source mixing goes by.
 
-    A missing ``lang`` is filled with the predicted one, and stays missing if
-    no document has any to learn from.
+    Labels teach the languages, but the text decides: a label can be missing or
+    wrong. ``lang`` stays missing if there is no label to learn from. Documents
+    without any language are dropped: null texts and texts without a letter.
     """
     rows = set_aside(docs.where(F.col("text").rlike(r"\p{L}")))
     found = identify_languages(rows, "in_text", fit_languages(rows, "in_text", "in_lang"))
     predicted = F.nullif(F.col("lang_pred"), F.lit(UNDETERMINED))
-    return taken_back(found.withColumn("in_lang", F.coalesce("in_lang", predicted)), docs)
+    return taken_back(found.withColumn("in_lang", F.coalesce(predicted, "in_lang")), docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -68,8 +69,12 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Repeat documents of small sources, no source over twice as often as another; none is dropped."""
-    mixed = mix_sources(set_aside(docs), "in_source", "in_doc_id", word_tokens(F.col("in_text")), max_repeats=2.0)
+    """Repeat documents of small sources and languages; none is dropped.
+
+    What a source holds in one language is mixed as a source of its own, none over twice as often as another.
+    """
+    rows = set_aside(docs).withColumn("_part", F.struct("in_source", "in_lang"))
+    mixed = mix_sources(rows, "_part", "in_doc_id", word_tokens(F.col("in_text")), max_repeats=2.0)
     return taken_back(mixed, docs)
 
 

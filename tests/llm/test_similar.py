@@ -197,6 +197,24 @@ def test_language_stage_keeps_documents_and_columns(spark):
     assert {(r.doc_id, r.lang, r.repeats, r.score) for r in docs.collect()} == {(1, None, "a", 0.5), (2, None, "b", 0.7)}
 
 
+def test_language_of_the_text_decides_how_often_a_document_is_used(spark):
+    draw = random.Random(7)
+    english = "the and with house water people should through little morning which there".split()
+    german = "der und mit haus wasser leute sollte durch kleine morgen welche dort nicht schön".split()
+    text = lambda words: " ".join(draw.choices(words, k=40))
+    # made-up documents of one source; ten German ones have no label, and one that teaches nothing has a wrong one
+    rows = [(i, text(english), "en") for i in range(300)]
+    rows += [(i, text(german), "de" if i < 320 else None) for i in range(300, 330)]
+    rows.append((330, text(german), "en"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").withColumn("source", F.lit("a"))
+    known = corpus_pipeline.known_language(spark, docs, "").persist()
+    assert {r.doc_id: r.lang for r in known.collect()} == {i: "en" if i < 300 else "de" for i in range(331)}
+    uses = Counter(r.doc_id for r in corpus_pipeline.mixed_sources(spark, known, "").collect())
+    assert {uses[i] for i in range(300)} == {1}
+    # twice as often, but for the last block of the second pass
+    assert sorted(uses[i] for i in range(300, 331))[1:] == [2] * 30
+
+
 def test_repeated_rows_and_missing_ids_pass_all_stages(spark):
     draw = random.Random(4)
     text = lambda: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(60))
