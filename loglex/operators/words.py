@@ -14,8 +14,10 @@ below ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -187,6 +189,27 @@ def document_frequencies(counts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.count(F.lit(1)).alias("documents"))
 
 
+def drop_outranked(scored: DataFrame, n: int, key: str) -> DataFrame:
+    """``scored`` without rows whose ``score`` is below that of ``n`` others with their ``key`` in one Arrow batch.
+
+    None of these can be among the ``n`` best. Where the rows of a key stand
+    together, few others are left, and a task holds one batch at a time.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            group = batch.column(key).dictionary_encode(null_encoding="encode").indices.to_numpy()
+            score = batch.column("score").to_numpy()
+            stop = np.cumsum(np.bincount(group))
+            start = np.append(0, stop[:-1])
+            nth_best = score[np.lexsort((-score, group))][np.minimum(start + n, stop) - 1]
+            yield batch.filter(pa.array(score >= nth_best[group]))
+
+    return scored.mapInArrow(run, scored.schema)
+
+
 def distinctive_words(counts: DataFrame, frequencies: DataFrame, n: int = 10, key: str = "doc_id") -> DataFrame:
     """The ``n`` words that set each document apart: ``key, word, count, documents, score``.
 
@@ -200,14 +223,16 @@ def distinctive_words(counts: DataFrame, frequencies: DataFrame, n: int = 10, ke
     as a document has words on average, so their frequencies are broadcast and
     the rows stay where they are. Only rows with a rarer word are shuffled by
     it. Of each document and task, the ``n`` best words go on from there.
+    Ranking sorts all rows of a task, so most rows with a common word, which
+    stand document by document, are dropped before.
     """
     documents = max(counts.select(key).distinct().count(), 1)
     common = F.col("documents") * COMMON_WORD >= documents
     often = F.broadcast(frequencies.where(common))
     rare = counts.join(often, "word", "left_anti").join(frequencies.where(~common), "word")
-    scored = counts.join(often, "word").unionByName(rare).withColumn(
-        "score", F.col("count") * F.ln(F.lit(float(documents)) / F.col("documents"))
-    )
+    score = F.col("count") * F.ln(F.lit(float(documents)) / F.col("documents"))
+    best_common = drop_outranked(counts.join(often, "word").withColumn("score", score), n, key)
+    scored = best_common.unionByName(rare.withColumn("score", score))
     best = Window.partitionBy(key).orderBy(F.desc("score"), "word")
     ranked = scored.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= n)
     return ranked.select(key, "word", "count", "documents", "score")

@@ -157,3 +157,12 @@ def test_distinctive_words_keep_rows_with_common_words_in_place(spark, scratch,
         assert "BroadcastHashJoin" in got._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_only_rows_that_can_be_among_the_best_are_ranked(spark):
+    # Scores repeat, one document has fewer words than wanted, and one has no id.
+    rows = [(doc, f"w{i}", float(i // 2)) for doc, size in ((1, 40), (2, 3), (None, 9)) for i in range(size)]
+    scored = spark.createDataFrame(rows, "doc_id bigint, word string, score double").coalesce(1)
+    want = {(doc, word, score) for doc, word, score in rows if score >= {1: 18, 2: 0, None: 3}[doc]}
+    assert {tuple(r) for r in wd.drop_outranked(scored, 3, "doc_id").collect()} == want
+    assert wd.drop_outranked(scored.where("score < 0"), 3, "doc_id").collect() == []
