Split texts once to find licence phrases and notices (op13_document_licenses)

Symptom: Finding licences took 411 task seconds per GB of documents (401 of JVM CPU, 5 of garbage collection), for a search of a few hundred template words.
Evidence: Three stages took nearly all of it: one split every text for phrases, one split it again for notices, and one counted words by replacing each word and each gap with regular expressions.
Fix: Phrases and notices now share one pass and one set of votes, and words are counted by the function that splits texts for the search.
Effect: at 0.6 GB of input CPU 820 -> 406 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 101 -> 103 MB; at 6 GB of input CPU 6741 -> 2181 s, shuffle 0.08 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 12.09 GB, longest task 99 -> 39 s, peak JVM execution memory of a task 103 -> 104 MB; with hot keys, at 0.6 GB of input CPU 431 -> 280 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.36 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 68 -> 102 MB.

@@ -99,9 +99,10 @@ def license_spans(
     All rolling hashes of the texts' words (pairs for phrases, runs of four for
     notices) are joined to the places of the templates, a fixed list of a few
     hundred rows that is broadcast. Matches are counted by diagonal before
-    they are shuffled. Phrases need every word on one diagonal. Diagonals of a
-    notice at most ``DRIFT`` words apart are merged, and ``SHARE`` of the
-    notice must be found in a span of little more than its length.
+    they are shuffled, in one pass over the texts for phrases and notices. Phrases
+    need every word on one diagonal. Diagonals of a notice at most ``DRIFT`` words
+    apart are merged, and ``SHARE`` of the notice must be found in a span of little
+    more than its length.
 
     ``keys`` should tell different texts apart; rows that agree in them and
     in their text count once. Null and empty texts hold nothing.
@@ -117,18 +118,16 @@ def license_spans(
         .groupBy(*keys, "template", "label", "notice", "grams", (F.col("_pos") - F.col("at")).alias("diagonal"))
         .agg(F.count_distinct("at").alias("votes"), F.min("_pos").alias("first"), F.max("_pos").alias("last"))
     )
-    found = votes.where(~F.col("notice") & (F.col("votes") == F.col("grams"))).select(
-        *keys, "template", "label", "notice", F.col("diagonal").alias("start"), (F.col("last") + 2).alias("stop"), F.lit(1.0).alias("share")
-    )
+    whole = votes.where(F.col("notice") | (F.col("votes") == F.col("grams")))
     near = Window.partitionBy(*keys, "template").orderBy("diagonal")
     far = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(near) > DRIFT, F.lit(True))
-    merged = (
-        votes.where("notice")
-        .withColumn("_new", far.cast("int"))
+    last_words = F.when(F.col("notice"), GRAM).otherwise(2)
+    return (
+        whole.withColumn("_new", (~F.col("notice") | far).cast("int"))
         .withColumn("_group", F.sum("_new").over(near))
         .groupBy(*keys, "template", "label", "notice", "grams", "_group")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("start"), (F.max("last") + GRAM).alias("stop"))
+        .agg(F.sum("votes").alias("votes"), F.min("first").alias("start"), (F.max("last") + last_words).alias("stop"))
         .withColumn("share", F.least(F.col("votes") / F.col("grams"), F.lit(1.0)))
         .where((F.col("share") >= SHARE) & (F.col("stop") - F.col("start") <= (F.col("grams") + GRAM) / SHARE))
+        .select(*keys, "template", "label", "notice", "start", "stop", "share")
     )
-    return found.unionByName(merged.select(*found.columns))

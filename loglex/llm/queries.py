@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loglex.llm.batches import with_computed
 from loglex.llm.importance import resample
 from loglex.llm.language import fit_languages, identify_languages
-from loglex.llm.licenses import NOT_WORD, PHRASES, license_spans
+from loglex.llm.licenses import PHRASES, license_spans, words_of
 from loglex.llm.line_quality import judge_lines, text_measures
 from loglex.llm.mixing import mix_sources, word_tokens
 from loglex.llm.nearest import nearest_vectors
@@ -173,9 +173,7 @@ def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
         F.max("share").alias("score"),
     ).write.parquet(path)
     found = spark.read.parquet(path).withColumnsRenamed({"doc_id": "_id", "_copy": "_of"})
-    # every word shrinks to one character; what separates them goes
-    marks = F.regexp_replace(F.regexp_replace("text", r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++", "x"), NOT_WORD, "")
-    counted = docs.select("doc_id", "_copy", F.coalesce(F.char_length(marks), F.lit(0)).cast("bigint").alias("n_words"))
+    counted = docs.select("doc_id", "_copy", F.size(words_of("text")).cast("bigint").alias("n_words"))
     none = {"n_base": F.lit(0).cast("bigint"), "base_labels": F.lit(""), "labels": F.lit(""), "score": F.lit(0.0)}
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_copy").eqNullSafe(F.col("_of"))
     return counted.join(found, same, "left").select(

@@ -67,3 +67,20 @@ def test_repeated_rows_and_clashing_columns(spark):
     table = spark.createDataFrame(rows, "template int, text string, label string")
     found = license_spans(table.withColumnRenamed("template", "id"), ["id"], "text").collect()
     assert sorted((r.id or 0, r.label, r.start) for r in found) == [(0, "cc-by", 0), (1, "apache", 0)]
+
+
+def test_texts_are_split_once_for_phrases_and_notices(spark):
+    table = spark.createDataFrame([(1, "cc by " + NOTICES["mpl-2.0"])], "id int, text string")
+    found = license_spans(table, ["id"], "text")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate posexplode") == 1
+    assert {(r.label, r.start, r.share) for r in found.collect()} == {("cc-by", 0, 1.0), ("mpl-2.0", 2, 1.0)}
+
+
+def test_odd_rows_keep_their_words_and_licences(spark, scratch):
+    # made-up rows: ids repeat or are missing, texts are missing, blank or full of unusual letters
+    texts = [None, "", " -- ", "\tMIT License\n", "İK ſ MIT_LICENSE", "a\x7fb\x00c é-É 漢字 1٣ ", "cc by, CC-BY"]
+    rows = [(i % 3 or None, text) for i, text in enumerate(texts)] + [(1, texts[3]), (1, texts[3])]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = queries.document_licenses(spark, scratch).select("doc_id", "n_words", "n_base").collect()
+    want = [(key, len(words(text)), len(list(phrase_places(text, PHRASES)))) for key, text in rows]
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
