@@ -145,8 +145,8 @@ def top_phrases(lines: DataFrame, stop: DataFrame, n: int = 100, col: str = "val
     return counts.orderBy(F.desc("count"), "first_word", "second_word").limit(n)
 
 
-def repeated_keys(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Values of ``key``, null included, that more than one row has."""
+def repeated_keys(docs: DataFrame, key: str | list[str] = "doc_id") -> DataFrame:
+    """Values of ``key``, one column or several, null included, that more than one row has."""
     return docs.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1).select(key)
 
 
@@ -238,14 +238,42 @@ def distinctive_words(counts: DataFrame, frequencies: DataFrame, n: int = 10, ke
     return ranked.select(key, "word", "count", "documents", "score")
 
 
-def word_index(lines: DataFrame, stop: DataFrame, col: str = "value", keys: Sequence[str] = LINE_KEYS) -> DataFrame:
+def _line_positions(lines: DataFrame, col: str, keys: Sequence[str]) -> DataFrame:
+    """``word, keys..., positions`` of the clean words of each line by itself, without a shuffle.
+
+    Sorting a line's words with their numbers puts equal ones side by side; they last from one start to the next.
+    """
+    number = lambda t, i: F.struct(t.alias("word"), (i + 1).cast("int").alias("token_no"))
+    tokens = F.transform(F.filter(split_tokens(col, "clean"), lambda t: t != ""), number)
+    start = lambda t, i: F.when(~t["word"].eqNullSafe(F.get("_tokens", i - 1)["word"]), i)
+    run = lambda i, k: F.struct(
+        F.get("_tokens", i)["word"].alias("word"),
+        F.slice("_tokens", i + 1, F.coalesce(F.get("_starts", k + 1), F.size("_tokens")) - i)["token_no"].alias("positions"),
+    )
+    starts = lines.select(*keys, F.sort_array(tokens).alias("_tokens")).withColumn(
+        "_starts", F.filter(F.transform("_tokens", start), lambda i: i.isNotNull())
+    )
+    runs = starts.select(*keys, F.explode(F.transform("_starts", run)).alias("_run"))
+    return runs.select("_run.word", *keys, "_run.positions")
+
+
+def word_index(
+    lines: DataFrame, stop: DataFrame, repeated: DataFrame, col: str = "value", keys: Sequence[str] = LINE_KEYS
+) -> DataFrame:
     """Where every clean word stands: ``word``, the line's ``keys`` and ``positions``, its token numbers in that line.
 
     Tokens are numbered before stop words go, so neighbours stay recognisable.
+    ``repeated`` is a stored :func:`repeated_keys` table. Rows that share their
+    keys are one line, and only their tokens are shuffled to be gathered.
     """
-    tokens = remove_stop_words(tokenize(lines, "clean", col, keys), stop)
+    several = repeated.select(*[F.col(k).alias(f"_again_{k}") for k in keys])
+    again = [F.col(k).eqNullSafe(F.col(f"_again_{k}")) for k in keys]
+    once = _line_positions(lines.join(several, again, "left_anti"), col, keys)
+    tokens = remove_stop_words(tokenize(lines.join(several, again, "left_semi"), "clean", col, keys), stop)
     positions = F.sort_array(F.collect_list("token_no")).alias("positions")
-    return tokens.groupBy(F.col("token").alias("word"), *keys).agg(positions)
+    return remove_stop_words(once, stop, "word").unionByName(
+        tokens.groupBy(F.col("token").alias("word"), *keys).agg(positions)
+    )
 
 
 def write_word_index(index: DataFrame, path: str) -> None:

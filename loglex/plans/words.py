@@ -138,22 +138,27 @@ def top_phrases(spark, tables):
     return words.top_phrases(corpus(spark, tables), stop_list(spark, tables, "raw"), 100)
 
 
-def distinctive_words(spark, tables):
-    """The ten most distinctive words of every document."""
+def stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to a fresh path and read back."""
+    path = fresh_path(spark, name)
+    table.write.parquet(path)
+    return spark.read.parquet(path)
 
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        path = fresh_path(spark, name)
-        table.write.parquet(path)
-        return spark.read.parquet(path)
 
+def distinctive_words(spark, tables):
+    """The ten most distinctive words of every document."""
     docs = load(spark, tables, "documents")
-    repeated = stored(words.repeated_keys(docs), "repeated-documents")
-    counts = stored(words.document_word_counts(docs, stop_list(spark, tables, "raw"), repeated), "document-word-counts")
-    return words.distinctive_words(counts, stored(words.document_frequencies(counts), "document-frequencies"), 10)
+    repeated = stored(spark, words.repeated_keys(docs), "repeated-documents")
+    per_document = words.document_word_counts(docs, stop_list(spark, tables, "raw"), repeated)
+    counts = stored(spark, per_document, "document-word-counts")
+    return words.distinctive_words(counts, stored(spark, words.document_frequencies(counts), "document-frequencies"), 10)
 
 
 def word_index(spark, tables):
     """Write the search index of the text collection and return it read back."""
-    path = fresh_path(spark, "word-index")
-    words.write_word_index(words.word_index(corpus(spark, tables), stop_list(spark, tables, "raw")), path)
+    lines, path = corpus(spark, tables), fresh_path(spark, "word-index")
+    repeated = stored(spark, words.repeated_keys(lines, [*words.LINE_KEYS]), "repeated-lines")
+    index = words.word_index(lines, stop_list(spark, tables, "raw"), repeated)
+    # sorting reads its input twice, the first time to find out how to divide the alphabet
+    words.write_word_index(stored(spark, index, "word-positions"), path)
     return spark.read.parquet(path)

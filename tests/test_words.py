@@ -6,6 +6,7 @@ import string
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from loglex.operators import words as wd
 from loglex.plans import words as jobs
@@ -166,3 +167,29 @@ def test_only_rows_that_can_be_among_the_best_are_ranked(spark):
     want = {(doc, word, score) for doc, word, score in rows if score >= {1: 18, 2: 0, None: 3}[doc]}
     assert {tuple(r) for r in wd.drop_outranked(scored, 3, "doc_id").collect()} == want
     assert wd.drop_outranked(scored.where("score < 0"), 3, "doc_id").collect() == []
+
+
+def test_word_index_gathers_words_without_moving_lines(spark, scratch):
+    # File names and line numbers are shared or missing: such rows count as one line.
+    rows = [("f", i, line) for i, line in enumerate(LINES)] + [("f", 2, LINES[0]), ("f", 50, None), ("f", 51, "a b " * 300)]
+    rows += [(None, 1, LINES[0]), (None, 1, LINES[0]), (None, 2, LINES[7]), ("g", None, LINES[5]), ("g", None, LINES[11])]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, value string").write.parquet(f"{scratch}/corpus_lines.parquet")
+    spark.createDataFrame([(w,) for w in STOP], "value string").coalesce(1).write.parquet(f"{scratch}/stop_words.parquet")
+    want = {}
+    for file_name, line_no, line in rows:
+        for token_no, token in enumerate(clean_tokens(line or ""), 1):
+            if token not in STOP:
+                want.setdefault((token, file_name, line_no), []).append(token_no)
+    got = jobs.word_index(spark, scratch).collect()
+    assert len(got) == len(want)
+    assert {tuple(r)[:3]: r.positions for r in got} == {k: sorted(v) for k, v in want.items()}
+
+    lines, keys = jobs.corpus(spark, scratch), [*wd.LINE_KEYS]
+    repeated = jobs.stored(spark, wd.repeated_keys(lines, keys), "repeated-lines")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        index = wd.word_index(lines.where("line_no > 2"), jobs.stop_list(spark, scratch, "raw"), repeated)
+        places = index.groupBy("file_name", "line_no", F.spark_partition_id().alias("place")).count()
+        assert places.count() == places.select(keys).distinct().count() > 5
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
